@@ -13,3 +13,21 @@ The library is a set of ``DataFrame -> DataFrame`` functions and small estimator
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_by_value() -> None:
+    """Pickle the package's functions by value so Python workers need not import it.
+
+    The driver may load the package from a folder the executors cannot see; UDFs and
+    grouped-map functions defined here then still run.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_by_value()
