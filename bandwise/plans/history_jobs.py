@@ -88,8 +88,7 @@ def history_as_of(spark: SparkSession, base_dir: str, as_of: str = "2024-05-09 0
 HISTORY_AS_OF_SQL = f"""
 WITH feed AS ({ing.FEED_SQL} WHERE ingested_at <= TIMESTAMP '2024-05-09 00:00:00')
 SELECT product_id, dt, price_p05, price_p95, n_stores, third_category_id, ingested_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY product_id, dt
-                               ORDER BY ingested_at DESC, price_p95 DESC, price_p05 DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY product_id, dt ORDER BY {ing.WINNER_ORDER_SQL}) AS rn
   FROM feed WHERE dt IS NOT NULL AND price_p05 IS NOT NULL AND price_p95 IS NOT NULL
 ) AS r WHERE rn = 1
 """

@@ -160,6 +160,9 @@ _DOUBLES = {f.name for f in PRICE_HISTORY_SCHEMA.fields if f.dataType.typeName()
 # The feed with NaN read as null, in DuckDB SQL over a view named price_history.
 FEED_SQL = f"SELECT {_nan_free(HISTORY_COLUMNS, _DOUBLES)} FROM price_history"
 
+# Order of records within a key, best first: the same total order curation's max uses.
+WINNER_ORDER_SQL = ", ".join([f"{c} DESC NULLS LAST" for c in ORDERING + _REST])
+
 # The current history in DuckDB SQL: the reference statement of what curation keeps.
 CURRENT_HISTORY_SQL = f"""
 SELECT product_id, dt, price_p05, price_p95, n_stores, activity_flag, holiday_flag, precpt,
@@ -168,8 +171,7 @@ SELECT product_id, dt, price_p05, price_p95, n_stores, activity_flag, holiday_fl
        CAST(isodow(dt) - 1 AS INTEGER) AS dow, CAST(dayofmonth(dt) AS INTEGER) AS day_of_month,
        week_of_year, CAST(month(dt) AS INTEGER) AS month, ingested_at
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY product_id, dt
-                               ORDER BY ingested_at DESC, price_p95 DESC, price_p05 DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY product_id, dt ORDER BY {WINNER_ORDER_SQL}) AS rn
   FROM ({FEED_SQL}) AS f
   WHERE dt IS NOT NULL AND price_p05 IS NOT NULL AND price_p95 IS NOT NULL
 ) AS ranked
