@@ -105,10 +105,21 @@ def exact_quantiles(
 
 
 def exact_median_values(df: DataFrame, columns: list[str], max_group_values: int = DEFAULT_MAX_GROUP_VALUES) -> dict[str, float | None]:
-    """Exact medians of several columns over the whole frame, as driver-side scalars."""
+    """Exact medians of several columns over the whole frame, as driver-side scalars.
+
+    One aggregate counts the values of every column; when all counts are within the
+    bound, one more aggregate computes every median. Otherwise each column goes through
+    rank selection.
+    """
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
     out: dict[str, float | None] = {}
+    if max(int(counts[c] or 0) for c in columns) <= max_group_values:
+        row = df.agg(*[F.median(F.col(c)).alias(c) for c in columns]).first()
+        for c in columns:
+            out[c] = None if row[c] is None or math.isnan(row[c]) else float(row[c])
+        return out
     for c in columns:
-        row = exact_quantiles(df, c, [0.5], names=["m"], max_group_values=max_group_values).first()
+        row = _rank_selected(df, [], c, [0.5], ["m"], None).first()
         val = None if row is None else row["m"]
         out[c] = None if val is None or (isinstance(val, float) and math.isnan(val)) else float(val)
     return out

@@ -18,6 +18,7 @@ from bandwise.functions.intervals import calibrate_bounds, repair_bounds
 from bandwise.operators import calibration as cal
 from bandwise.operators.cleaning import DEFAULT_CUTOFF, train_rows, validation_rows
 from bandwise.operators.quantiles import exact_median_values
+from bandwise.operators.ranking import checkpointed
 from bandwise.operators.series import drop_first_row, last_observation
 from bandwise.sources import ingest as ing
 from bandwise.sources.csv_io import write_submission
@@ -62,8 +63,11 @@ def calibration_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def last_band_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The best and the robust calibration of the last-band forecast (IoU to 6 decimals)."""
-    grid = last_band_grid(ing.current_history(spark, base_dir), decimals=6)
+    """The best and the robust calibration of the last-band forecast (IoU to 6 decimals).
+
+    The 451-row grid is materialised once; both choices read it.
+    """
+    grid = checkpointed(last_band_grid(ing.current_history(spark, base_dir), decimals=6))
     return cal.chosen_calibrations(grid)
 
 
@@ -76,7 +80,8 @@ def last_band_forecast(spark: SparkSession, base_dir: str, out_path: str | None
     from bandwise.session import work_dir
 
     history = ing.current_history(spark, base_dir)
-    chosen = cal.chosen_calibrations(last_band_grid(history, decimals=6)).where(F.col("rule") == "robust").first()
+    grid = checkpointed(last_band_grid(history, decimals=6))
+    chosen = cal.robust_candidate(grid).first()
     state = fit_last_band(history)
     scoring = read_table(spark, base_dir, "price_scoring").select("row_id", "product_id")
     pred = predict_last_band(scoring, state)

@@ -67,7 +67,7 @@ def backtest(history: DataFrame, cutoff: str = DEFAULT_CUTOFF, **params):
     served = fe.serving_features(val, state, keep=["product_id", "dt", "price_p05", "price_p95"])
     holdout = repaired_predictions(served, low, high).select("price_p05", "price_p95", "pred_p05", "pred_p95")
     holdout = holdout.persist(StorageLevel.MEMORY_AND_DISK)
-    grid = cal.calibration_grid(holdout).persist(StorageLevel.MEMORY_AND_DISK)
+    grid = checkpointed(cal.calibration_grid(holdout))
     robust = cal.robust_candidate(grid)
     best = grid.agg(F.max("iou").alias("best_iou"))
     choice = robust.select("mid_shift", "width_mult", "iou", F.lit(best.first()["best_iou"]).cast("double").alias("best_iou"))
