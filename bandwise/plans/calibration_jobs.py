@@ -58,7 +58,7 @@ def last_band_grid(history: DataFrame, cutoff: str = DEFAULT_CUTOFF, decimals: i
 
 def calibration_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout IoU of the last-band forecast for all 451 candidates."""
-    grid = last_band_grid(ing.current_history(spark, base_dir))
+    grid = last_band_grid(ing.materialized_history(spark, base_dir))
     return grid.select("i", "j", "mid_shift", "width_mult", "iou")
 
 
@@ -67,7 +67,7 @@ def last_band_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The 451-row grid is materialised once; both choices read it.
     """
-    grid = checkpointed(last_band_grid(ing.current_history(spark, base_dir), decimals=6))
+    grid = checkpointed(last_band_grid(ing.materialized_history(spark, base_dir), decimals=6))
     return cal.chosen_calibrations(grid)
 
 
@@ -79,7 +79,7 @@ def last_band_forecast(spark: SparkSession, base_dir: str, out_path: str | None
     """
     from bandwise.session import work_dir
 
-    history = ing.current_history(spark, base_dir)
+    history = ing.materialized_history(spark, base_dir)
     grid = checkpointed(last_band_grid(history, decimals=6))
     chosen = cal.robust_candidate(grid).first()
     state = fit_last_band(history)

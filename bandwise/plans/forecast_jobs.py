@@ -3,7 +3,8 @@
 The end-to-end forecast follows the original solution's steps:
 
 1. split the current history at a fixed date;
-2. build training features on the earlier rows and fit one pinball-loss model per bound;
+2. build training features on the earlier rows and fit one pinball-loss model per bound,
+   each starting from the row's previous value of its bound;
 3. serve the later rows from the earlier rows' state, predict, repair, and choose the
    calibration (midpoint shift, width multiplier) that maximises holdout IoU, preferring
    the candidate nearest to neutral among those within 0.001 of the best;
@@ -15,6 +16,7 @@ The end-to-end forecast follows the original solution's steps:
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +36,14 @@ from bandwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# Each bound's model starts from the row's previous value of that bound, so the trees
+# learn how a band departs from the last known one (see operators.boosting).
+MODEL_OFFSETS = {"low_offset": "price_p05_lag1", "high_offset": "price_p95_lag1"}
+
 
 def fit_models(tf: fe.TrainingFeatures, **params):
     feats = checkpointed(tf.features)
-    return boosting.fit_bounds(feats, fe.MODEL_FEATURES, **params)
+    return boosting.fit_bounds(feats, fe.MODEL_FEATURES, **{**MODEL_OFFSETS, **params})
 
 
 def predict_bands(served: DataFrame, low, high) -> DataFrame:
@@ -76,16 +82,29 @@ def backtest(history: DataFrame, cutoff: str = DEFAULT_CUTOFF, **params):
 
 def backtest_calibration(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     """The calibration chosen on the holdout for the quantile-model forecast."""
-    choice, _, _, _ = backtest(ing.current_history(spark, base_dir), **params)
+    choice, _, _, _ = backtest(ing.materialized_history(spark, base_dir), **params)
     return choice
 
 
-def forecast(history: DataFrame, scoring: DataFrame, cutoff: str = DEFAULT_CUTOFF, **params) -> DataFrame:
-    """One calibrated band per scoring row."""
-    choice, _, split_state, _ = backtest(history, cutoff, **params)
-    c = choice.first()
+def _fit_all_history(history: DataFrame, **params):
     tf = fe.training_features(history)
     low, high = fit_models(tf, **params)
+    return tf, low, high
+
+
+def forecast(history: DataFrame, scoring: DataFrame, cutoff: str = DEFAULT_CUTOFF, **params) -> DataFrame:
+    """One calibrated band per scoring row.
+
+    The backtest and the refit on all history do not depend on each other until the
+    calibration is applied, so they are submitted as two concurrent job streams; the
+    cluster then fills slots one stream leaves idle between its short stages.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        tested = pool.submit(backtest, history, cutoff, **params)
+        refit = pool.submit(_fit_all_history, history, **params)
+        choice, _, split_state, _ = tested.result()
+        tf, low, high = refit.result()
+    c = choice.first()
     state = fe.with_split_widths(fe.fit_serving_state(tf), split_state)
     served = fe.serving_features(scoring, state)
     pred = repaired_predictions(served, low, high)
@@ -97,7 +116,7 @@ def forecast_intervals(spark: SparkSession, base_dir: str, out_path: str | None
     """End-to-end forecast of the scoring rows; the submission CSV is written to ``out_path``."""
     from bandwise.session import work_dir
 
-    history = ing.current_history(spark, base_dir)
+    history = ing.materialized_history(spark, base_dir)
     scoring = read_table(spark, base_dir, "price_scoring")
     out = checkpointed(forecast(history, scoring, **params))
     write_submission(out, out_path or f"{work_dir(spark, 'forecast_intervals')}/submission")
@@ -106,7 +125,7 @@ def forecast_intervals(spark: SparkSession, base_dir: str, out_path: str | None
 
 def predict_interval(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     """Raw predictions for scoring rows from models fitted on all history."""
-    history = ing.current_history(spark, base_dir)
+    history = ing.materialized_history(spark, base_dir)
     tf = fe.training_features(history)
     low, high = fit_models(tf, **params)
     served = fe.serving_features(read_table(spark, base_dir, "price_scoring"), fe.fit_serving_state(tf))
@@ -115,20 +134,20 @@ def predict_interval(spark: SparkSession, base_dir: str, **params) -> DataFrame:
 
 def quantile_boost_fit(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     """Fit both bound models on the training split and report their fit quality."""
-    tf = fe.training_features(train_rows(ing.current_history(spark, base_dir)))
+    tf = fe.training_features(train_rows(ing.materialized_history(spark, base_dir)))
     feats = checkpointed(tf.features)
-    low, high = boosting.fit_bounds(feats, fe.MODEL_FEATURES, **params)
+    low, high = boosting.fit_bounds(feats, fe.MODEL_FEATURES, **{**MODEL_OFFSETS, **params})
     return boosting.model_summary(low, feats, "price_p05", "price_p05").unionByName(
         boosting.model_summary(high, feats, "price_p95", "price_p95")
     )
 
 
 def training_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fe.training_features(ing.current_history(spark, base_dir)).features
+    return fe.training_features(ing.materialized_history(spark, base_dir)).features
 
 
 def serving_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    tf = fe.training_features(ing.current_history(spark, base_dir))
+    tf = fe.training_features(ing.materialized_history(spark, base_dir))
     return fe.serving_features(read_table(spark, base_dir, "price_scoring"), fe.fit_serving_state(tf))
 
 

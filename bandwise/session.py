@@ -50,8 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="bandwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The setting is static once the context runs, so the local folder is registered
+        # with the context instead; later calls find it through getCheckpointDir().
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="bandwise-"))
+        return sc.getCheckpointDir()
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root

@@ -119,6 +119,18 @@ def current_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return curate(read_table(spark, base_dir, "price_history"))
 
 
+def materialized_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current history written once to the shared checkpoint folder.
+
+    For jobs that read the history in several passes (a split, medians, per-product state,
+    model fits): the deduplicating shuffle then runs once instead of once per pass, and a
+    lost executor costs a re-read of the written table, not a re-curation of the feed.
+    """
+    from bandwise.operators.ranking import checkpointed
+
+    return checkpointed(current_history(spark, base_dir))
+
+
 def history_as_of(feed: DataFrame, as_of: str = "2024-05-09 00:00:00") -> DataFrame:
     """The current history as it was known at ``as_of``: only records ingested by then count."""
     cutoff = F.lit(as_of).cast("timestamp_ntz")
@@ -142,6 +154,7 @@ __all__ = [
     "history_as_of",
     "ingest",
     "latest_per_key",
+    "materialized_history",
     "quarantine",
     "read_current",
     "read_feed",

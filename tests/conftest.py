@@ -1,9 +1,8 @@
 import os
-import tempfile
 
 import pytest
 
-from bandwise.session import local_session
+from bandwise.session import checkpoint_root, local_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
@@ -15,8 +14,7 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(8, 8, app="bandwise-tests")
-    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+    checkpoint_root(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

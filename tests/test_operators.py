@@ -164,3 +164,24 @@ def test_clusters_are_fixed_points(spark):
     rows = aj.row_cluster_frame(hist).toPandas()
     assert rows.product_cluster.nunique() <= 5
     assert _nearest_own_mean(rows[aj.ROW_CLUSTER_FEATURES].to_numpy(), rows.product_cluster.to_numpy()) == 1.0
+
+
+def test_quantile_boost_offset_starts_from_the_offset(spark):
+    from bandwise.operators.boosting import fit_quantile_boost
+
+    rng = np.random.default_rng(5)
+    n = 3000
+    lag = np.exp(rng.uniform(0, 6, n))
+    pdf = pd.DataFrame({"lag": lag, "x": rng.uniform(size=n), "y": lag * np.exp(rng.normal(0, 0.01, n))})
+    df = spark.createDataFrame(pdf).repartition(4)
+    params = dict(n_rounds=2, learning_rate=0.5, max_depth=3, min_rows_per_leaf=20)
+    with_offset = fit_quantile_boost(df, ["x"], "y", 0.5, offset="lag", **params)
+    without = fit_quantile_boost(df, ["x"], "y", 0.5, **params)
+    scored = without.predict(with_offset.predict(df, "a"), "b").toPandas()
+    # The label follows the offset within about 1%; only the offset model can track it.
+    assert np.median(np.abs(scored.a / scored.y - 1)) < 0.02
+    assert np.median(np.abs(scored.b / scored.y - 1)) > 0.2
+    # A row without an offset starts from the label's own quantile, as in the fit.
+    odd = spark.createDataFrame([(None, 0.5, 1.0)], "lag double, x double, y double")
+    got = with_offset.predict(odd, "a").first()["a"]
+    assert got == pytest.approx(without.predict(odd, "b").first()["b"], rel=0.5)
