@@ -1,11 +1,11 @@
 """Exact and approximate quantiles that stay safe when one group holds a large share of rows.
 
-``exact_quantiles`` first counts rows per group (a partial aggregate, cheap). When every
-group is small enough for one task to hold its distinct values, it uses Spark's exact
-``percentile`` with value frequencies, after collapsing repeated values map-side. When a
-group is larger than that bound it switches to rank selection: values are weighted by
-their repeat count, range-partitioned across tasks, ranked with per-task offsets, and only
-the rows at the wanted ranks are kept. Both paths interpolate linearly between order
+``exact_quantiles`` reads its input once: repeated values are collapsed into
+``(keys, value, frequency)`` rows by an aggregate combined map-side, and that table is
+checkpointed. When every group has few enough distinct values for one task to hold them,
+Spark's exact ``percentile`` runs over the frequencies. When a group has more, it switches
+to rank selection: values are weighted by their frequency, range-partitioned across
+tasks, ranked with per-task offsets, and only the rows at the wanted ranks are kept. Both paths interpolate linearly between order
 statistics at position ``p * (n - 1)``, so the median of an even count is the mean of the
 two middle values.
 """
@@ -17,9 +17,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandwise.operators.ranking import ranked_runs
+from bandwise.operators.ranking import checkpointed, ranked_runs
 
-# Largest number of values of one group handed to a single task by the buffering path.
+# Largest number of distinct values of one group handed to a single task by the buffering path.
 DEFAULT_MAX_GROUP_VALUES = 5_000_000
 
 
@@ -31,14 +31,17 @@ def quantile_names(probs: list[float]) -> list[str]:
     return [_qname(p) for p in probs]
 
 
-def _largest_group(df: DataFrame, keys: list[str], value: str) -> int:
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    row = counts.agg(F.max("n").alias("m")).first()
+def _value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``keys, value, _freq``: each distinct non-null value of each group with its count."""
+    return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_freq"))
+
+
+def _most_distinct(vals: DataFrame, keys: list[str]) -> int:
+    row = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d").alias("m")).first()
     return int(row["m"] or 0)
 
 
-def _buffered(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str]) -> DataFrame:
-    vals = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_freq"))
+def _buffered(vals: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str]) -> DataFrame:
     aggs = [F.sum("_freq").alias("n")]
     for p, name in zip(probs, names):
         aggs.append(F.percentile(F.col(value), F.lit(p), F.col("_freq")).alias(name))
@@ -46,9 +49,8 @@ def _buffered(df: DataFrame, keys: list[str], value: str, probs: list[float], na
 
 
 def _rank_selected(
-    df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str], num_partitions: int | None
+    vals: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str], num_partitions: int | None
 ) -> DataFrame:
-    vals = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_freq"))
     ranked = ranked_runs(vals, [value], keys, weight_col="_freq", num_partitions=num_partitions)
     n1 = F.col("_rank_total") - 1
     conds = []
@@ -94,23 +96,30 @@ def exact_quantiles(
     """Exact quantiles of ``value`` per group of ``keys`` (nulls left out, null keys kept).
 
     Returns ``keys..., n`` and one column per probability (named by ``names`` or
-    ``q0_5``-style defaults). Groups with no non-null value are absent. A group larger
-    than ``max_group_values`` routes the whole computation through rank selection.
+    ``q0_5``-style defaults). Groups with no non-null value are absent. A group with more
+    than ``max_group_values`` distinct values routes the computation through rank selection.
     """
     keys = list(keys or [])
     names = list(names) if names else quantile_names(probs)
-    if _largest_group(df, keys, value) <= max_group_values:
-        return _buffered(df, keys, value, probs, names)
-    return _rank_selected(df, keys, value, probs, names, num_partitions)
+    vals = checkpointed(_value_counts(df, keys, value))
+    if _most_distinct(vals, keys) <= max_group_values:
+        return _buffered(vals, keys, value, probs, names)
+    return _rank_selected(vals, keys, value, probs, names, num_partitions)
 
 
-def exact_median_values(df: DataFrame, columns: list[str], max_group_values: int = DEFAULT_MAX_GROUP_VALUES) -> dict[str, float | None]:
+def exact_median_values(
+    df: DataFrame, columns: list[str], max_group_values: int = DEFAULT_MAX_GROUP_VALUES, materialize: bool = True
+) -> dict[str, float | None]:
     """Exact medians of several columns over the whole frame, as driver-side scalars.
 
-    One aggregate counts the values of every column; when all counts are within the
-    bound, one more aggregate computes every median. Otherwise each column goes through
-    rank selection.
+    The listed columns are checkpointed once, so every later pass reads that narrow copy
+    instead of re-running the input's plan. One aggregate counts the values of every
+    column; when all counts are within the bound, one more aggregate computes every
+    median. Otherwise each column goes through rank selection. Pass ``materialize=False``
+    when ``df`` is already a materialised table.
     """
+    if materialize:
+        df = checkpointed(df.select(*columns))
     counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
     out: dict[str, float | None] = {}
     if max(int(counts[c] or 0) for c in columns) <= max_group_values:
@@ -119,7 +128,7 @@ def exact_median_values(df: DataFrame, columns: list[str], max_group_values: int
             out[c] = None if row[c] is None or math.isnan(row[c]) else float(row[c])
         return out
     for c in columns:
-        row = _rank_selected(df, [], c, [0.5], ["m"], None).first()
+        row = _rank_selected(_value_counts(df, [], c), [], c, [0.5], ["m"], None).first()
         val = None if row is None else row["m"]
         out[c] = None if val is None or (isinstance(val, float) and math.isnan(val)) else float(val)
     return out

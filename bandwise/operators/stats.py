@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwise.operators.quantiles import exact_median_values, exact_quantiles
+from bandwise.operators.ranking import checkpointed
 from bandwise.operators.series import drop_first_row
 
 BAND_MEASURES = ("price_p05", "price_p95", "price_width")
@@ -53,8 +54,8 @@ def category_width_table(df: DataFrame, key: str = "third_category_id", drop_fir
 def global_medians(df: DataFrame, drop_first: bool = True) -> DataFrame:
     """One row of exact medians of the width and both bounds, and the row count."""
     rows = drop_first_row(df) if drop_first else df
-    rows = rows.withColumn("_width", _width())
-    meds = exact_median_values(rows, ["_width", "price_p05", "price_p95"])
+    rows = checkpointed(rows.select(_width().alias("_width"), "price_p05", "price_p95"))
+    meds = exact_median_values(rows, ["_width", "price_p05", "price_p95"], materialize=False)
     return rows.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(meds["_width"]).cast("double").alias("median_width"),
         F.lit(meds["price_p05"]).cast("double").alias("median_p05"),
