@@ -240,3 +240,35 @@ def approx_product_counts(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy("third_category_id", "dt")
         .agg(F.approx_count_distinct("product_id", rsd).alias("approx_products"), F.count(F.lit(1)).alias("records"))
     )
+
+
+def category_drift(df: DataFrame, key: str = "third_category_id") -> DataFrame:
+    """Median band width per category and calendar week, beside the previous week's.
+
+    Weeks start on Monday (``week_start``). The exact median per (category, week) is an
+    aggregate over the full rows; everything after it works on one row per category and
+    week, so a category holding most rows costs no more than any other. The previous
+    week is the calendar week before, found by an equi-join on the shifted week, so a
+    week after a gap has no previous median. ``width_change`` is the difference of the
+    medians and ``width_change_pct`` that difference over the previous median (null when
+    the previous median is zero or missing).
+    """
+    rows = df.where(F.col(key).isNotNull()).select(
+        key, F.to_date(F.date_trunc("week", F.col("dt"))).alias("week_start"), _width().alias("_width")
+    )
+    weekly = exact_quantiles(rows, "_width", [0.5], [key, "week_start"], names=["median_width"])
+    weekly = checkpointed(weekly.select(key, "week_start", F.col("n").alias("rows"), "median_width"))
+    prev = weekly.select(
+        F.col(key).alias("_pk"), F.date_add("week_start", 7).alias("_pw"), F.col("median_width").alias("prev_median_width")
+    )
+    joined = weekly.join(prev, (weekly[key] == prev["_pk"]) & (weekly["week_start"] == prev["_pw"]), "left")
+    change = F.col("median_width") - F.col("prev_median_width")
+    return joined.select(
+        key,
+        "week_start",
+        "rows",
+        "median_width",
+        "prev_median_width",
+        change.alias("width_change"),
+        F.when(F.col("prev_median_width") != 0, change / F.col("prev_median_width")).alias("width_change_pct"),
+    )

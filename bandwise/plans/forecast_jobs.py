@@ -159,3 +159,21 @@ def isolation_forest(spark: SparkSession, base_dir: str, contamination: float =
     hist = checkpointed(hist)
     forest = fit_isolation_forest(hist, fe.ANOMALY_FEATURES, ["product_id", "dt"], seed=322)
     return flag_isolated(hist, forest, contamination).select("product_id", "dt", "score", "is_anomaly")
+
+
+def forecast_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quantile-model forecast and the calibrated last-band forecast, graded side by side.
+
+    Both forecasts are built from the tables under ``base_dir`` (and written as
+    submissions, as their jobs do) and graded against ``scoring_truth`` with
+    :func:`bandwise.plans.grading.forecast_quality`, one row per forecast.
+    """
+    from bandwise.plans import calibration_jobs as cj
+    from bandwise.plans.grading import forecast_quality
+
+    truth = read_table(spark, base_dir, "scoring_truth")
+    graded = [
+        forecast_quality(forecast_intervals(spark, base_dir), truth).select(F.lit("quantile_model").alias("forecast"), "*"),
+        forecast_quality(checkpointed(cj.last_band_forecast(spark, base_dir)), truth).select(F.lit("last_band").alias("forecast"), "*"),
+    ]
+    return graded[0].unionByName(graded[1])

@@ -290,3 +290,26 @@ SELECT submission_id, CASE WHEN product_id IN (SELECT product_id FROM current_hi
 FROM rowscore GROUP BY 1, 2
 """
 )
+
+
+def forecast_quality(forecast: DataFrame, truth: DataFrame) -> DataFrame:
+    """One row grading a forecast (one band per ``row_id``) against every truth row.
+
+    ``mean_iou`` averages the row IoU over all truth rows, a truth row without a complete
+    forecast band scoring 0; ``coverage`` is the share of truth rows whose observed band
+    lies inside the forecast band; ``mean_width`` and ``mean_true_width`` average the
+    widths over rows with a forecast. The join is on ``row_id``, which is unique in both.
+    """
+    pred = forecast.select("row_id", F.col("price_p05").alias("f05"), F.col("price_p95").alias("f95"))
+    rows = truth.select("row_id", F.col("price_p05").alias("t05"), F.col("price_p95").alias("t95")).join(pred, "row_id", "left")
+    has = F.col("f05").isNotNull() & F.col("f95").isNotNull()
+    inside = has & (F.col("f05") <= F.col("t05")) & (F.col("t95") <= F.col("f95"))
+    return rows.agg(
+        F.count(F.lit(1)).alias("truth_rows"),
+        F.count_if(has).alias("forecast_rows"),
+        F.count_if(~has).alias("missing"),
+        F.avg(F.coalesce(iou("t05", "t95", "f05", "f95"), F.lit(0.0))).alias("mean_iou"),
+        F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(F.when(has, F.col("f95") - F.col("f05"))).alias("mean_width"),
+        F.avg(F.when(has, F.col("t95") - F.col("t05"))).alias("mean_true_width"),
+    )

@@ -562,6 +562,23 @@ def hierarchy_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.hierarchy_stats(_history(spark, base_dir))
 
 
+def category_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly median band width per third-level category and its change on the week before."""
+    return stats.category_drift(_history(spark, base_dir))
+
+
+CATEGORY_DRIFT_SQL = W(
+    """, weekly AS (SELECT third_category_id, CAST(date_trunc('week', dt) AS DATE) AS week_start,
+           count(*) AS rows, median(price_p95 - price_p05) AS median_width
+    FROM current_history WHERE third_category_id IS NOT NULL GROUP BY 1, 2)
+    SELECT a.third_category_id, a.week_start, a.rows, a.median_width, b.median_width AS prev_median_width,
+           a.median_width - b.median_width AS width_change,
+           CASE WHEN b.median_width <> 0 THEN (a.median_width - b.median_width) / b.median_width END AS width_change_pct
+    FROM weekly AS a LEFT JOIN weekly AS b
+      ON a.third_category_id = b.third_category_id AND CAST(b.week_start + INTERVAL 7 DAY AS DATE) = a.week_start"""
+)
+
+
 HIERARCHY_STATS_SQL = W(
     " UNION ALL ".join(
         f"""SELECT '{lv}' AS level, {lv} AS category_id, avg(price_p05) AS price_05_mean, stddev_samp(price_p05) AS price_05_std,

@@ -36,6 +36,7 @@ CASES = [
     ("attach_product_stats", hj.attach_product_stats, hj.ATTACH_PRODUCT_STATS_SQL),
     ("category_width_table", hj.category_width_table, hj.CATEGORY_WIDTH_TABLE_SQL),
     ("global_medians", hj.global_medians, hj.GLOBAL_MEDIANS_SQL),
+    ("category_drift", hj.category_drift, hj.CATEGORY_DRIFT_SQL),
     ("mean_by_flag", hj.mean_by_flag, hj.MEAN_BY_FLAG_SQL),
     ("daily_means", hj.daily_means, hj.DAILY_MEANS_SQL),
     ("seasonal_profile", hj.seasonal_profile, hj.SEASONAL_PROFILE_SQL),

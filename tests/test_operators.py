@@ -185,3 +185,31 @@ def test_quantile_boost_offset_starts_from_the_offset(spark):
     odd = spark.createDataFrame([(None, 0.5, 1.0)], "lag double, x double, y double")
     got = with_offset.predict(odd, "a").first()["a"]
     assert got == pytest.approx(without.predict(odd, "b").first()["b"], rel=0.5)
+
+
+def test_forecast_quality_equals_brute_force(spark):
+    from bandwise.plans.grading import forecast_quality
+
+    # Made-up bands: row 3 has no forecast, row 4 a null bound, row 5 a crossed band,
+    # row 6 a point band inside the truth, and row 9 is a stray forecast with no truth.
+    truth = pd.DataFrame({"row_id": [1, 2, 3, 4, 5, 6], "price_p05": [1.0, 2.0, 3.0, 4.0, 5.0, 6.0],
+                          "price_p95": [2.0, 4.0, 3.5, 5.0, 6.0, 7.0]})
+    pred = pd.DataFrame({"row_id": [1, 2, 4, 5, 6, 9], "price_p05": [0.5, 2.5, None, 6.0, 6.5, 1.0],
+                         "price_p95": [2.5, 3.0, 5.0, 5.5, 6.5, 2.0]})
+    got = forecast_quality(
+        spark.createDataFrame(pred, "row_id long, price_p05 double, price_p95 double"),
+        spark.createDataFrame(truth, "row_id long, price_p05 double, price_p95 double"),
+    ).first()
+    eps = 1e-6
+    m = truth.merge(pred, on="row_id", how="left", suffixes=("_t", "_f"))
+    has = m.price_p05_f.notna() & m.price_p95_f.notna()
+    a, b = m.price_p05_t - eps, m.price_p95_t + eps
+    c, d = m.price_p05_f - eps, m.price_p95_f + eps
+    inter = np.maximum(0.0, np.minimum(b, d) - np.maximum(a, c))
+    ious = (inter / np.maximum((b - a) + (d - c) - inter, eps)).where(has, 0.0)
+    inside = has & (m.price_p05_f <= m.price_p05_t) & (m.price_p95_t <= m.price_p95_f)
+    assert (got.truth_rows, got.forecast_rows, got.missing) == (6, 4, 2)
+    assert got.mean_iou == pytest.approx(ious.mean())
+    assert got.coverage == pytest.approx(inside.mean())
+    assert got.mean_width == pytest.approx((m.price_p95_f - m.price_p05_f)[has].mean())
+    assert got.mean_true_width == pytest.approx((m.price_p95_t - m.price_p05_t)[has].mean())
