@@ -40,10 +40,11 @@ def ingest_history(spark: SparkSession, base_dir: str) -> DataFrame:
     from bandwise.session import work_dir
 
     out = work_dir(spark, "ingest_history")
-    result = ing.ingest(ing.read_feed(spark, base_dir))
-    paths = ing.write_ingest(result, out)
-    result.counts.write.mode("overwrite").parquet(f"{out}/ingest_counts")
-    return ing.read_current(spark, paths["current"])
+    feed = ing.read_feed(spark, base_dir)
+    paths = ing.write_ingest(ing.ingest(feed), out)
+    written = ing.read_current(spark, paths["current"])
+    ing.run_counts(feed, written).write.mode("overwrite").parquet(f"{out}/ingest_counts")
+    return written
 
 
 INGEST_HISTORY_SQL = W("SELECT * FROM current_history")

@@ -87,7 +87,15 @@ def ingest(feed: DataFrame) -> IngestResult:
     usable minus kept is the number of superseded records (repeats included).
     """
     current = curate(feed)
-    bad = quarantine(feed)
+    return IngestResult(current=current, quarantined=quarantine(feed), counts=run_counts(feed, current))
+
+
+def run_counts(feed: DataFrame, current: DataFrame) -> DataFrame:
+    """Record counts of a curation run: ``read``, ``usable``, ``quarantined`` and ``kept``.
+
+    Pass the written current table as ``current`` to count it from storage instead of
+    curating the feed again.
+    """
     totals = feed.agg(
         F.count(F.lit(1)).alias("read"),
         F.count_if(is_usable()).alias("usable"),
@@ -103,7 +111,7 @@ def ingest(feed: DataFrame) -> IngestResult:
             )
         )
     ).unionByName(kept)
-    return IngestResult(current=current, quarantined=bad, counts=counts)
+    return counts
 
 
 def write_ingest(result: IngestResult, out_dir: str) -> dict[str, str]:
@@ -158,6 +166,7 @@ __all__ = [
     "quarantine",
     "read_current",
     "read_feed",
+    "run_counts",
     "recompute_calendar",
     "table_path",
     "write_ingest",
