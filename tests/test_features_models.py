@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from bandwise.plans import analysis_jobs as aj
 from bandwise.plans import features as fe

@@ -5,7 +5,6 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from bandwise.functions.intervals import calibrate_bounds, iou, repair_bounds
 
