@@ -64,9 +64,10 @@ def backtest(history: DataFrame, cutoff: str = DEFAULT_CUTOFF, **params):
     ``mid_shift, width_mult, iou, best_iou``.
     """
     train, val = train_rows(history, cutoff), validation_rows(history, cutoff)
-    summary = split_summary(time_split(history, cutoff)).collect()
-    for row in summary:
-        log.info("split %s: %s to %s, %d rows", row["split"], row["first_dt"], row["last_dt"], row["rows"])
+    if log.isEnabledFor(logging.INFO):
+        # A full pass over the history, so it runs only when the log line is wanted.
+        for row in split_summary(time_split(history, cutoff)).collect():
+            log.info("split %s: %s to %s, %d rows", row["split"], row["first_dt"], row["last_dt"], row["rows"])
     tf = fe.training_features(train)
     low, high = fit_models(tf, **params)
     state = fe.fit_serving_state(tf)
