@@ -18,15 +18,15 @@ def read_corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def packed(df: DataFrame, text_col: str, *others: str) -> DataFrame:
-    """``row`` (the whole input row as one struct), ``text`` (null read as empty) and ``others``.
+def packed(df: DataFrame, text_col: str, **others: Column) -> DataFrame:
+    """``row`` (the whole input row as one struct), ``text`` (null read as empty) and ``others``, expressions over ``df``.
 
     Operators work on this form, so input columns of any name can't clash with theirs.
     """
     return df.select(
         F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"),
         F.coalesce(df[f"`{text_col}`"].cast("string"), F.lit("")).alias("text"),
-        *[df[f"`{c}`"].alias(c) for c in others],
+        *[c.alias(name) for name, c in others.items()],
     )
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwise.llm.common import read_corpus_table, stored, text_bytes
+from bandwise.llm.common import packed, read_corpus_table, stored, text_bytes
 
 LANGUAGES = ("de", "en", "es", "fr")
 #: At most so many rows with a declared language train the text model.
@@ -88,8 +88,7 @@ def identify_languages(
     text model learns from at most TRAINING_ROWS rows with a declared language, spread evenly.
     """
     languages = list(languages)
-    rows = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"), F.coalesce(df[f"`{text_col}`"], F.lit("")).alias("text"),
-                     F.lower(declared).alias("declared"), F.lower(F.coalesce(host, F.lit(""))).alias("host"))
+    rows = packed(df, text_col, declared=F.lower(declared), host=F.lower(F.coalesce(host, F.lit(""))))
     labelled = rows.where(F.col("declared").isin(*languages) & (F.length("text") > 2))
     share = int(min(1.0, 0.9 * TRAINING_ROWS / max(1, df.count())) * (1 << 30))
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share).select("declared", "text").limit(TRAINING_ROWS)
