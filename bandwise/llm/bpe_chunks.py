@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +31,26 @@ _GEAR = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ n
 
 
 def cut_points(raw: np.ndarray) -> np.ndarray:
-    """Offsets of the spaces that start a new chunk: a hash of the eight bytes before decides.
+    """Offsets of the spaces that start a new chunk: a hash of the four bytes before decides.
 
     Only a space before a visible ASCII character can be a cut, so no character is split.
     """
-    spaces = np.flatnonzero(raw[8:-1] == 32) + 8
+    spaces = np.flatnonzero(raw[4:-1] == 32) + 4
     after = raw[spaces + 1]
     spaces = spaces[(after > 32) & (after < 127)]
     h = np.zeros(len(spaces), np.uint64)
-    for back in range(8, 0, -1):
+    for back in range(4, 0, -1):
         h = (h << np.uint64(1)) + _GEAR[raw[spaces - back]]
     return spaces[(h >> np.uint64(40)) % np.uint64(CHUNK_WORDS) == 0]
 
 
+class Coded(NamedTuple):
+    ids: bytes
+    decoded: bytes
+
+
 class ChunkEncoder:
-    """Encodes texts with one tokenizer, keeping the ids of chunks it has seen."""
+    """Encodes and decodes texts with one tokenizer, keeping what it found for chunks it has seen."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -52,19 +58,18 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids: dict[bytes, bytes] = {}
+        self.chunks: dict[bytes, Coded] = {}
         self.joins: dict[bytes, bytes] = {}
         self.held = 0
 
-    def _encode(self, pieces: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        return [np.asarray(e.ids, "<u4").tobytes() for e in found]
+    def _encode(self, pieces: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
 
-    def _fill(self, cache: dict[bytes, bytes], pieces: set[bytes]) -> None:
-        new = [p for p in pieces if p not in cache]
-        for p, ids in zip(new, self._encode(new), strict=True):
-            cache[p] = ids
-            self.held += len(p) + len(ids) + 150
+    def _code(self, pieces: list[bytes]) -> list[Coded]:
+        ids = self._encode(pieces)
+        decoded = [d.encode() for d in self.tokenizer.decode_batch(ids, skip_special_tokens=False)]
+        # A text that comes back as it was shares the memory of its chunk.
+        return [Coded(_packed(i), p if d == p else d) for p, i, d in zip(pieces, ids, decoded, strict=True)]
 
     @staticmethod
     def _around(left: bytes, right: bytes) -> bytes:
@@ -76,32 +81,39 @@ class ChunkEncoder:
     def _agree(joined: bytes, left: bytes, right: bytes) -> bool:
         return any(left.endswith(joined[:k]) and right.startswith(joined[k:]) for k in range(4, len(joined), 4))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def code(self, texts: list[bytes]) -> list[Coded]:
+        """Ids of each text as little-endian unsigned 32-bit integers, and what they decode to."""
         if self.held > CACHE_BYTES:
-            self.ids, self.joins, self.held = {}, {}, 0
+            self.chunks, self.joins, self.held = {}, {}, 0
         cut = []
         for t in texts:
-            at = [0, *cut_points(np.frombuffer(t, np.uint8)).tolist(), len(t)] if len(t) > 9 else [0, len(t)]
+            at = [0, *cut_points(np.frombuffer(t, np.uint8)).tolist(), len(t)] if len(t) > 5 else [0, len(t)]
             cut.append([t[a:b] for a, b in zip(at, at[1:], strict=False)])
-        self._fill(self.ids, {c for chunks in cut for c in chunks})
-        self._fill(self.joins, {self._around(a, b) for chunks in cut for a, b in zip(chunks, chunks[1:], strict=False)})
+        new = list({c for chunks in cut for c in chunks if c not in self.chunks})
+        for c, coded in zip(new, self._code(new), strict=True):
+            self.chunks[c] = coded
+            self.held += len(c) + len(coded.ids) + 250
+        new = list({j for chunks in cut for a, b in zip(chunks, chunks[1:], strict=False) if (j := self._around(a, b)) not in self.joins})
+        for j, ids in zip(new, self._encode(new), strict=True):
+            self.joins[j] = _packed(ids)
+            self.held += len(j) + 200
         return [self._joined(chunks) for chunks in cut]
 
-    def _joined(self, chunks: list[bytes]) -> bytes:
-        out, last = [self.ids[chunks[0]]], chunks[0]
+    def _joined(self, chunks: list[bytes]) -> Coded:
+        last, out = chunks[0], [self.chunks[chunks[0]]]
         for c in chunks[1:]:
-            ids = self.ids[c]
-            if self._agree(self.joins[self._around(last, c)] if len(out) else b"", out[-1], ids):
-                out.append(ids)
+            joined = self.joins.get(around := self._around(last, c)) or _packed(self._encode([around])[0])
+            if self._agree(joined, out[-1].ids, self.chunks[c].ids):
+                out.append(self.chunks[c])
                 last = c
             else:
                 last += c
-                out[-1] = self._encode([last])[0]
-        return b"".join(out)
+                out[-1] = self._code([last])[0]
+        return Coded(b"".join([c.ids for c in out]), b"".join([c.decoded for c in out]))
+
 
-    def decode(self, ids: list[bytes]) -> list[str]:
-        return self.tokenizer.decode_batch([np.frombuffer(i, "<u4").tolist() for i in ids], skip_special_tokens=False)
+def _packed(ids: list[int]) -> bytes:
+    return np.fromiter(ids, "<u4", len(ids)).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
@@ -122,13 +134,11 @@ def encode_texts(df: DataFrame, text_col: str, tokenizer_file: str) -> DataFrame
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer_file)
         for batch in batches:
-            ids, decoded = [], []
+            found = []
             for start in range(0, len(batch), 256):
-                texts = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.slice(start, 256)]
-                part = encoder.encode(texts)
-                ids += part
-                decoded += encoder.decode(part)
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
+                found += encoder.code([t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.slice(start, 256)])
+            ids, decoded = pa.array([c.ids for c in found], pa.binary()), pa.array([c.decoded for c in found], pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded.cast(pa.string())], ["ids", "decoded"])
 
     out = packed(df, text_col).select("row", encoded.asNondeterministic()("text").alias("out"))
     return out.select("row", "out.ids", "out.decoded")
