@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -122,10 +122,10 @@ def _encoder(tokenizer_file: str) -> ChunkEncoder:
     return ChunkEncoder(tokenizer_file)
 
 
-def encode_texts(df: DataFrame, text_col: str, tokenizer_file: str) -> DataFrame:
+def encode_texts(df: DataFrame, text_col: str, tokenizer_file: str, keep: Sequence[str] | None = None) -> DataFrame:
     """Encode and decode every whole text of ``df``.
 
-    Returns ``row`` (the input row), ``ids`` (binary: little-endian unsigned 32-bit integers,
+    Returns ``row`` (the input row, or its columns ``keep``), ``ids`` (binary: little-endian unsigned 32-bit integers,
     without added special tokens) and ``decoded``. Null and empty texts give no ids and an
     empty text. ``tokenizer_file`` must be readable on every executor.
     """
@@ -140,14 +140,14 @@ def encode_texts(df: DataFrame, text_col: str, tokenizer_file: str) -> DataFrame
             ids, decoded = pa.array([c.ids for c in found], pa.binary()), pa.array([c.decoded for c in found], pa.binary())
             yield pa.StructArray.from_arrays([ids, decoded.cast(pa.string())], ["ids", "decoded"])
 
-    out = packed(df, text_col).select("row", encoded.asNondeterministic()("text").alias("out"))
+    out = packed(df, text_col, keep).select("row", encoded.asNondeterministic()("text").alias("out"))
     return out.select("row", "out.ids", "out.decoded")
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: number of tokens, digest of the ids and digest of the decoded text."""
     docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
-    found = encode_texts(docs, "text", os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    found = encode_texts(docs, "text", os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), keep=["doc_id"])
     return found.select(
         "row.doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,13 @@ def read_corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def packed(df: DataFrame, text_col: str, **others: Column) -> DataFrame:
-    """``row`` (the whole input row as one struct), ``text`` (null read as empty) and ``others``, expressions over ``df``.
+def packed(df: DataFrame, text_col: str, keep: Sequence[str] | None = None, **others: Column) -> DataFrame:
+    """``row`` (a struct of the input columns, all or those in ``keep``), ``text`` (null read as empty) and ``others``, expressions over ``df``.
 
     Operators work on this form, so input columns of any name can't clash with theirs.
     """
     return df.select(
-        F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"),
+        F.struct(*[df[f"`{c}`"] for c in keep or df.columns]).alias("row"),
         F.coalesce(df[f"`{text_col}`"].cast("string"), F.lit("")).alias("text"),
         *[c.alias(name) for name, c in others.items()],
     )

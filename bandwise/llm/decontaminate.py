@@ -9,10 +9,10 @@ fill the placeholders there can be swapped one for one with those of the item.
 
 from __future__ import annotations
 
-import functools
 import string
+from array import array
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,13 +31,43 @@ BLOCK_CHARS = 32 << 20
 #: Units of measure that become placeholders after a number.
 UNITS = frozenset("mm cm m km in ft mi mg g kg t lb oz ml l s sec min h hr hours minutes days miles meters grams liters dollars euros usd eur percent %".split())
 
+#: Words whose identities a task keeps; beyond that it starts anew.
+KNOWN_WORDS = 1 << 19
+
 NUMBER, NAME, UNIT = 1, 2, 3
 _MULTIPLIERS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(WINDOW_WORDS)], np.uint64)
 
 
-@functools.lru_cache(maxsize=1 << 17)
+class Words(dict):
+    """Numbers words as they come and keeps an identity and a few marks for each.
+
+    Marks are bits: 1 number, 2 capital first, 4 unit, 8 ends a sentence.
+    """
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.identities, self.marks = array("Q"), array("B")
+
+    def __missing__(self, word: str) -> int:
+        identity, marks = _word(word)
+        self[word] = n = len(self)
+        self.identities.append(identity)
+        self.marks.append(marks)
+        return n
+
+    def read(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Identities and marks of the words of a text."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+            self.identities, self.marks = array("Q"), array("B")
+        at = np.array([self[w] for w in words])
+        return np.frombuffer(self.identities, np.uint64)[at], np.frombuffer(self.marks, np.uint8)[at]
+
+
+_WORDS = Words()
+
+
 def _word(word: str) -> tuple[int, int]:
-    """A word's identity, and bits: 1 number, 2 capital first, 4 unit, 8 ends a sentence."""
     core = word.strip(string.punctuation.replace("%", "")) or word
     bits = any(c.isdigit() for c in core) | (core[0].isupper() and core[1:].islower()) << 1 | (core.lower() in UNITS) << 2
     return xxhash.xxh64_intdigest(core.lower()) | 4, bits | (word[-1] in ".!?:") << 3
@@ -47,8 +77,7 @@ def template(words: list[str]) -> np.ndarray:
     """Template words as 64-bit numbers: 1 number, 2 name (a capital inside a sentence), 3 unit."""
     if not words:
         return np.zeros(0, np.uint64)
-    known = np.array([_word(w) for w in words], np.uint64)
-    ids, bits = known[:, 0], known[:, 1].astype(np.int64)
+    ids, bits = _WORDS.read(words)
     number, ends = (bits & 1) > 0, (bits & 8) > 0
     inside = np.concatenate([[False], ~ends[:-1]])
     after_number = np.concatenate([[False], number[:-1]])
@@ -144,16 +173,16 @@ def _leaks_in(items: Broadcast, min_share: float):
     return leaks.asNondeterministic()
 
 
-def find_leaks(docs: DataFrame, text_col: str, items: DataFrame, item_col: str, item_text_col: str, min_share: float = MIN_SHARE) -> DataFrame:
+def find_leaks(docs: DataFrame, text_col: str, items: DataFrame, item_col: str, item_text_col: str, min_share: float = MIN_SHARE, keep: Sequence[str] | None = None) -> DataFrame:
     """The benchmark items that stand in each text.
 
-    Returns ``row`` (the input row) and ``leaks``, an array of ``item`` (long) and ``share``;
+    Returns ``row`` (the input row, or its columns ``keep``) and ``leaks``, an array of ``item`` (long) and ``share``;
     it is empty for clean, null and empty texts. Items without an id or without words match
     nothing; of items that share an id, the last counts.
     """
     items = items.select(items[f"`{item_col}`"].cast("long").alias("item"), items[f"`{item_text_col}`"].alias("text")).dropna()
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
-    out = packed(docs, text_col).withColumn("leaks", F.array().cast("array<struct<item: bigint, share: double>>"))
+    out = packed(docs, text_col, keep).withColumn("leaks", F.array().cast("array<struct<item: bigint, share: double>>"))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
         sent = docs.sparkSession.sparkContext.broadcast([(r["item"], r["text"]) for r in rows])
@@ -169,5 +198,5 @@ def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_c
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row for each document and benchmark item that it holds, with the share of windows found."""
     docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
-    found = find_leaks(docs, "text", read_corpus_table(spark, base_dir, "benchmark"), "item_id", "text")
+    found = find_leaks(docs, "text", read_corpus_table(spark, base_dir, "benchmark"), "item_id", "text", keep=["doc_id"])
     return found.select("row.doc_id", F.explode("leaks").alias("leak")).select("doc_id", F.col("leak.item").alias("item_id"), "leak.share")

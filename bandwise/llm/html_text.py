@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -131,10 +131,10 @@ def _unique_runs(table: pa.Table) -> pa.Table:
     return pa.table({"key": pa.array([k for k, _ in rows], pa.int64()), "runs": pa.array([o for _, o in rows], pa.list_(pa.string()))})
 
 
-def extract_text(df: DataFrame, html_col: str, host: Column) -> DataFrame:
+def extract_text(df: DataFrame, html_col: str, host: Column, keep: Sequence[str] | None = None) -> DataFrame:
     """The main text of every page.
 
-    ``host`` is an expression over ``df``. Returns ``row`` (the input row) and ``text``: blocks
+    ``host`` is an expression over ``df``. Returns ``row`` (the input row, or its columns ``keep``) and ``text``: blocks
     in page order, joined by an empty line; empty for null or empty pages. Character
     references are decoded and white space inside a block becomes one space. Pages with a
     main element consist of its blocks, others of their unique runs.
@@ -148,7 +148,7 @@ def extract_text(df: DataFrame, html_col: str, host: Column) -> DataFrame:
             outside = pa.array([[{"text": t, "other": o} for t, o in x] for _, x in found], pa.list_(pa.struct([("text", pa.string()), ("other", pa.bool_())])))
             yield pa.StructArray.from_arrays([pa.array([m for m, _ in found], pa.list_(pa.string())), outside], ["main", "outside"])
 
-    pages = packed(df, html_col, host=F.coalesce(host, F.lit("")), key=F.monotonically_increasing_id())
+    pages = packed(df, html_col, keep, host=F.coalesce(host, F.lit("")), key=F.monotonically_increasing_id())
     pages = pages.select("row", "host", "key", blocks.asNondeterministic()("text").alias("b"))
     pages = stored(pages.select("row", "host", "key", "b.*"), "page-blocks")
     sizes = pages.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
@@ -164,5 +164,5 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     pages = read_corpus_table(spark, base_dir, "pages").select("page_id", "url", "html")
     host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
-    found = extract_text(pages, "html", host)
+    found = extract_text(pages, "html", host, keep=["page_id", "url"])
     return found.select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars"))

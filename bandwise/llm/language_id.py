@@ -78,17 +78,23 @@ def _told(value: Column, language: str, reliability: float, languages: Sequence[
 
 
 def identify_languages(
-    df: DataFrame, text_col: str, declared: Column, host: Column, languages: Sequence[str] = LANGUAGES, min_probability: float = 0.5
+    df: DataFrame,
+    text_col: str,
+    declared: Column,
+    host: Column,
+    languages: Sequence[str] = LANGUAGES,
+    min_probability: float = 0.5,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Name each row's language.
 
     ``declared`` and ``host`` are expressions over ``df``; either may be null. Returns
-    ``row`` (the input row), ``language``, its posterior ``probability`` and ``accepted``.
+    ``row`` (the input row, or its columns ``keep``), ``language``, its posterior ``probability`` and ``accepted``.
     Texts under three bytes, null ones included, have no language and aren't accepted. The
     text model learns from at most TRAINING_ROWS rows with a declared language, spread evenly.
     """
     languages = list(languages)
-    rows = packed(df, text_col, declared=F.lower(declared), host=F.lower(F.coalesce(host, F.lit(""))))
+    rows = packed(df, text_col, keep, declared=F.lower(declared), host=F.lower(F.coalesce(host, F.lit(""))))
     labelled = rows.where(F.col("declared").isin(*languages) & (F.length("text") > 2))
     share = int(min(1.0, 0.9 * TRAINING_ROWS / max(1, df.count())) * (1 << 30))
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share).select("declared", "text").limit(TRAINING_ROWS)
@@ -137,4 +143,4 @@ def identify_languages(
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's language, its probability and whether the document is accepted."""
     docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
-    return identify_languages(docs, "text", docs.lang, docs.source).select("row.doc_id", "language", "probability", "accepted")
+    return identify_languages(docs, "text", docs.lang, docs.source, keep=["doc_id"]).select("row.doc_id", "language", "probability", "accepted")

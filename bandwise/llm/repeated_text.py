@@ -12,7 +12,7 @@ the strings are long, what was never split is a repeated string. No suffix is so
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from bandwise.llm.common import packed, read_corpus_table, text_bytes
 
-#: Length of the strings that count as repeated, in bytes (even).
+#: Length of the strings that count as repeated, in bytes.
 LENGTH = 100
 #: Length of the substrings whose smallest hash decides where a string goes (a power of two).
 GRAM = 16
 #: Suffixes in a shard. Shards only bound the size of one sort.
 SHARD_SUFFIXES = 1 << 18
+#: Bytes that one round of the merge may cover; all divide LENGTH.
+WIDTHS = (5, 4, 2)
 #: Bytes of text whose hashes are computed at once.
 SLICE_BYTES = 4 << 20
 
@@ -34,8 +36,8 @@ _RANDOM = np.random.default_rng(17)
 _BYTE_HASHES = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64)
 _FACTORS = _RANDOM.integers(0, 1 << 63, 8, dtype=np.uint64) | np.uint64(1)
 
-_STRETCH = pa.schema([("hash", pa.uint64()), ("id", pa.int64()), ("version", pa.int64()), ("start", pa.int32()), ("strings", pa.int32()), ("periodic", pa.bool_()), ("bytes", pa.large_binary())])
-_SPAN = "id long, version long, start int, stop int"
+_STRETCH = pa.schema([("hash", pa.uint32()), ("id", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("strings", pa.int32()), ("periodic", pa.bool_()), ("bytes", pa.large_binary())])
+_SPAN = "id long, version int, start int, stop int"
 
 
 def _sliding(pick: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
@@ -81,7 +83,7 @@ def stretches(texts: pa.Array, ids: np.ndarray, versions: np.ndarray) -> Iterato
             data = part.tobytes()
             own = doc[new]
             yield pa.table(
-                [h[new], ids[own], versions[own], (new - ends[own - first]).astype(np.int32), (stop - new).astype(np.int32), periodic,
+                [(h[new] >> np.uint64(32)).astype(np.uint32), ids[own], versions[own], (new - ends[own - first]).astype(np.int32), (stop - new).astype(np.int32), periodic,
                  pa.array([data[a:b] for a, b in zip(new.tolist(), (stop + LENGTH - 1).tolist(), strict=True)], pa.large_binary())],
                 schema=_STRETCH,
             )
@@ -102,24 +104,34 @@ def settle_copies(table: pa.Table) -> tuple[pa.Table, pa.Table]:
     return table.filter(pa.array(first)), table.filter(pa.array(~first))
 
 
-def _doubled(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text as two strings of byte pairs, from its first and its second byte on.
+def _strings(texts: list[bytes]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text as several strings of wide symbols, one from each of its first bytes on.
 
-    Returns the pairs with a 0 after each string, and for each pair its text and offset. Thus a
-    round of the merge covers two bytes, and a pair still fits the fast sort of 16-bit numbers.
+    Returns the symbols' width, all symbols with a 0 after each string, and for each its text and
+    offset. A round of the merge thus covers ``width`` bytes. The width is the largest with so few
+    different symbols that the fast sort of 16-bit numbers still takes them.
     """
-    pairs, text, offset = [], [], []
-    for i, t in enumerate(texts):
-        raw = np.frombuffer(t, np.uint8).astype(np.int32)
-        for phase in (0, 1):
-            p = raw[phase : len(raw) - (len(raw) - phase) % 2].reshape(-1, 2)
-            pairs += [p[:, 0] << 8 | p[:, 1], [-1]]
-            text.append(np.full(len(p) + 1, i))
-            offset.append(np.arange(len(p) + 1) * 2 + phase)
-    known, symbols = np.unique(np.concatenate(pairs), return_inverse=True)
-    if len(known) > 1 << 16:
-        raise ValueError("texts in UTF-8 hold fewer than 65,536 different byte pairs")
-    return symbols.astype(np.uint16), np.concatenate(text), np.concatenate(offset)
+    raw = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
+    ends = np.cumsum([len(t) for t in texts])
+    for width in WIDTHS:
+        wide = raw[: len(raw) - width + 1].copy()
+        for k in range(1, width):
+            wide = wide << 8 | raw[k : len(raw) - width + 1 + k]
+        known, wide = np.unique(wide, return_inverse=True)
+        if len(known) < 1 << 16:
+            break
+    else:
+        raise ValueError("texts in UTF-8 hold fewer than 65,535 different byte pairs")
+    phases = np.arange(width)
+    starts = ends - [len(t) for t in texts]
+    count = np.maximum(0, (ends - starts)[:, None] - phases) // width + 1  # and one for the end
+    string = np.repeat(np.arange(count.size), count.ravel())
+    text, phase = np.divmod(string, width)
+    place = np.arange(len(string)) - np.repeat(np.cumsum(count) - count.ravel(), count.ravel())
+    offset = phase + place * width
+    closing = place == count.ravel()[string] - 1
+    symbols = np.where(closing, 0, wide[np.minimum(starts[text] + offset, len(wide) - 1)] + 1).astype(np.uint16)
+    return width, symbols, text, offset
 
 
 def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -164,16 +176,16 @@ def merge_shards(shards: list[tuple[np.ndarray, np.ndarray]], depth: int) -> tup
 def repeated_starts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, offset and block of every string of LENGTH bytes in ``texts``; equal strings share a block."""
     shards, owners, at = [], [], 0
-    symbols, text, offset = _doubled(texts)
+    width, symbols, text, offset = _strings(texts)
     ends = np.flatnonzero(symbols == 0)
     while at < len(symbols):
         stop = int(ends[min(np.searchsorted(ends, at + SHARD_SUFFIXES), len(ends) - 1)]) + 1
         part = symbols[at:stop]
-        suffixes = sort_suffixes(part, LENGTH // 2)
+        suffixes = sort_suffixes(part, LENGTH // width)
         shards.append((np.where(suffixes > 0, part[suffixes - 1], 0).astype(np.uint16), suffixes))
         owners.append(suffixes + at)
         at = stop
-    merged, block = merge_shards(shards, LENGTH // 2)
+    merged, block = merge_shards(shards, LENGTH // width)
     suffix = np.empty(len(merged), np.int64)
     suffix[np.argsort(merged, kind="stable")] = np.concatenate(owners)
     sizes = np.array([len(t) for t in texts])
@@ -219,7 +231,7 @@ def _sent(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         ids, versions = batch["id"].to_numpy(zero_copy_only=False), batch["version"].to_numpy()
         for table in stretches(batch["text"], ids, versions):
             first, copies = settle_copies(table)
-            bucket = (first["hash"].to_numpy() % np.uint64(buckets)).astype(np.int32)
+            bucket = (first["hash"].to_numpy() % np.uint32(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             first, bucket = first.take(pa.array(order)), bucket[order]
             starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
@@ -256,18 +268,18 @@ def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), cuts
 
 
-def remove_repeats(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def remove_repeats(df: DataFrame, id_col: str, text_col: str, keep: Sequence[str] | None = None) -> DataFrame:
     """Remove every byte covered by a 100-byte string that also starts earlier in ``df``.
 
     Earlier means in a row with a smaller id (null ids come last) or further to the front
-    of the same text. All strings are judged on the input. Returns ``row`` (the input row),
+    of the same text. All strings are judged on the input. Returns ``row`` (the input row, or its columns ``keep``),
     ``kept`` (binary, as a cut may fall inside a character), ``n_bytes`` of the input and
     ``n_spans``, the number of separate cuts. Rows repeated in full don't count as copies of
     each other. Null texts count as empty; texts under 100 bytes stay as they are.
     """
     spark = df.sparkSession
     identity = F.coalesce(df[f"`{id_col}`"].cast("long"), F.lit((1 << 63) - 1))
-    rows = packed(df, text_col, id=identity).withColumn("version", F.xxhash64("text"))
+    rows = packed(df, text_col, keep, id=identity).withColumn("version", F.hash("text"))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sent = rows.select("id", "version", "text").mapInArrow(lambda b: _sent(b, buckets), "bucket int, stretches binary, spans binary")
     spans = sent.groupBy("bucket").applyInArrow(_received, _SPAN)
@@ -285,6 +297,6 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document how much of it repeats earlier text, and a digest of the rest."""
     docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
-    return remove_repeats(docs, "doc_id", "text").select(
+    return remove_repeats(docs, "doc_id", "text", keep=["doc_id"]).select(
         "row.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )

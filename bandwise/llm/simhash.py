@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -117,14 +117,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(votes * 2 > len(hashed), bitorder="little").view("<i8")[0])
 
 
-def with_fingerprints(df: DataFrame, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def with_fingerprints(df: DataFrame, text_col: str, shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] | None = None) -> DataFrame:
     """``row`` (the input row) and ``fingerprint`` (its 64 bits as a long)."""
 
     @F.arrow_udf("long")
     def prints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle_words) for t in texts], pa.int64())
 
-    return packed(df, text_col).select("row", prints.asNondeterministic()("text").alias("fingerprint"))
+    return packed(df, text_col, keep).select("row", prints.asNondeterministic()("text").alias("fingerprint"))
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -153,16 +153,22 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(
-    df: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+    df: DataFrame,
+    id_col: str,
+    text_col: str,
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Put rows whose fingerprints are linked, directly or through others, in one group.
 
-    Returns one row per input row: ``row``, ``fingerprint`` (long) and ``component_id``, the
+    Returns one row per input row: ``row`` (all its columns, or those in ``keep``,
+    which must hold the identifier), ``fingerprint`` (long) and ``component_id``, the
     smallest identifier in the group (null if the group has none). Null, empty and blank
     texts have fingerprint zero and are linked like any other. Copies share a fingerprint, so
     they are compared once, however many there are.
     """
-    found = stored(with_fingerprints(df, text_col, shingle_words), "fingerprints")
+    found = stored(with_fingerprints(df, text_col, shingle_words, keep), "fingerprints")
     prints = stored(found.groupBy("fingerprint").agg(F.min(f"row.`{id_col}`").alias("least")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     prints = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
@@ -185,6 +191,6 @@ def drop_near_copies(
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document its fingerprint and the smallest document id reachable by links."""
     docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
-    return near_duplicate_groups(docs, "doc_id", "text").select(
+    return near_duplicate_groups(docs, "doc_id", "text", keep=["doc_id"]).select(
         "row.doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -264,11 +264,11 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def score_toxicity(df: DataFrame, text_col: str, labelled: DataFrame) -> DataFrame:
+def score_toxicity(df: DataFrame, text_col: str, labelled: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Score every whole text of ``df`` with a model trained on ``labelled``.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1) and should be of bounded size, as it
-    is trained on in one process. Returns ``row`` (the input row) and ``score`` from 0 to 1. Null
+    is trained on in one process. Returns ``row`` (the input row, or its columns ``keep``) and ``score`` from 0 to 1. Null
     texts count as empty and are scored like any other. If the labels lack one kind, all
     scores are the share of toxic rows.
     """
@@ -288,7 +288,7 @@ def score_toxicity(df: DataFrame, text_col: str, labelled: DataFrame) -> DataFra
                 out.append(part)
             yield pa.array(np.concatenate(out) if out else [], pa.float64())
 
-    return packed(df, text_col).select("row", scores.asNondeterministic()("text").alias("score"))
+    return packed(df, text_col, keep).select("row", scores.asNondeterministic()("text").alias("score"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -311,5 +311,5 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_corpus_table(spark, base_dir, "labels").where(~held_out)
-    scored = score_toxicity(docs, "text", labelled_sample(docs, labels)).select("row.doc_id", "score")
+    scored = score_toxicity(docs, "text", labelled_sample(docs, labels), keep=["doc_id"]).select("row.doc_id", "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
