@@ -25,7 +25,8 @@ TRAINING_DOCUMENTS = 2000
 WINDOW, STRIDE = 32, 16
 HIDDEN, EMBEDDING = 6, 4
 WORD_BUCKETS, TRIGRAM_BUCKETS = 1 << 15, 1 << 13
-PASSES = 8
+#: Passes over the training texts, and the least number of steps, which asks more passes of few texts.
+PASSES, BATCH, LEAST_STEPS = 8, 64, 400
 #: Words whose inputs a task keeps; beyond that it starts anew.
 KNOWN_WORDS = 300_000
 
@@ -202,12 +203,12 @@ class ToxicityModel:
         ends = np.append(starts[1:], len(trigrams))
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
         step = 0
-        for _ in range(PASSES):
+        for _ in range(max(PASSES, LEAST_STEPS * BATCH // len(y))):
             scores = self._scores(cut, net.projected(net.inputs(own, trigrams, starts)))
             top = np.array([c[np.argmax(s)] for c, s in zip(cut, scores, strict=True)])
             order = rng.permutation(len(y))
-            for at in range(0, len(order), 64):
-                batch = order[at : at + 64]
+            for at in range(0, len(order), BATCH):
+                batch = order[at : at + BATCH]
                 ids, place = np.unique(top[batch].T, return_inverse=True)
                 place = place.reshape(WINDOW, -1)
                 sizes = ends[ids] - starts[ids]

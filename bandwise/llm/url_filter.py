@@ -26,6 +26,8 @@ from bandwise.llm.common import read_corpus_table
 REJECT_TERMS = ("adult", "bets", "casino", "porn", "spam", "xxx")
 #: Longest sequence counted. Over 40 folded characters there are at most 40^4 such sequences.
 MAX_ORDER = 4
+#: Contexts that a model has seen fewer times say less than shorter ones.
+MIN_SEEN = 5
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ def log_ratios(counts: list[tuple[bool, str, int]]) -> dict[str, float]:
         p = 1 / 40
         for k in range(len(seq) - 1, -1, -1):
             context = seq[k:-1]
-            if not total[bad][context]:
+            if total[bad][context] < MIN_SEEN:
                 break
             p = (seen[bad][seq[k:]] + kinds[bad][context] * p) / (total[bad][context] + kinds[bad][context])
         return p
@@ -130,21 +132,21 @@ def with_scores(df: DataFrame, chars_col: str, ratios: dict[str, float]) -> Data
     return df.withColumn("score", score.asNondeterministic()(chars_col))
 
 
-def best_threshold(histogram: list[tuple[bool, float, int]]) -> float:
-    """The score that splits both kinds with the fewest errors, each kind weighted alike.
+def middle_score(histogram: list[tuple[bool, float, int]]) -> float:
+    """The score halfway between the medians of both kinds; ``histogram`` has (bad, score, count).
 
-    ``histogram`` has (bad, score, count). Infinite if either kind is missing: nothing is blocked.
+    Bad URLs without a telling term are among the accepted examples. They hardly move the
+    median, whereas a threshold with the fewest errors would let them pass. Infinite if either
+    kind is missing: nothing is blocked.
     """
-    kinds = {k: sum(n for bad, _, n in histogram if bad == k) for k in (True, False)}
-    if not all(kinds.values()):
-        return math.inf
-    points = sorted(histogram, key=lambda x: x[1])
-    weights = np.array([(1 if bad else -1) * n / kinds[bad] for bad, _, n in points])
-    scores = np.array([s for _, s, _ in points])
-    missed = np.cumsum(weights)  # bad ones below the score less good ones below it
-    missed[:-1][scores[:-1] == scores[1:]] = np.inf
-    cut = int(np.argmin(missed))
-    return float(scores[cut] + scores[min(cut + 1, len(scores) - 1)]) / 2
+    medians = []
+    for kind in (True, False):
+        points = sorted((score, n) for bad, score, n in histogram if bad == kind)
+        if not points:
+            return math.inf
+        below = np.cumsum([n for _, n in points])
+        medians.append(points[int(np.searchsorted(below, below[-1] / 2))][0])
+    return sum(medians) / 2
 
 
 def filter_urls(df: DataFrame, url_col: str, rules: Sequence[UrlRule] = (), reject_terms: Sequence[str] = REJECT_TERMS) -> DataFrame:
@@ -162,7 +164,7 @@ def filter_urls(df: DataFrame, url_col: str, rules: Sequence[UrlRule] = (), reje
     named = urls.where("host <> ''").select(bad.alias("bad"), "chars")
     ratios = log_ratios([tuple(r) for r in sequence_counts(named).collect()])
     shares = with_scores(named, "chars", ratios).groupBy("bad", F.round("score", 2).alias("score")).count()
-    threshold = best_threshold([tuple(r) for r in shares.collect()])
+    threshold = middle_score([tuple(r) for r in shares.collect()])
     judged = with_scores(urls, "chars", ratios).withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
     blocked = (F.col("host") != "") & (F.col("score") > threshold)
     verdict = F.coalesce("fit.verdict", F.when(blocked, "block").otherwise("allow"))
