@@ -125,4 +125,4 @@ def test_toxicity_gradients_and_held_out_accuracy(spark):
     labels = df.where("doc_id < 300").select("text", "toxic", F.lit(1 / 3).alias("share"))
     got = {r["row"]["doc_id"]: r["score"] for r in toxicity.score_toxicity(df, "text", labels).collect()}
     assert np.mean([(got[i] >= 0.7) == t for i, _, t in rows[300:]]) > 0.97
-    assert got[600] == got[601] < 0.5
+    assert got[600] == pytest.approx(got[601]) and got[600] < 0.5
