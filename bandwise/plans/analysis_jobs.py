@@ -60,13 +60,28 @@ def analysis_columns() -> dict[str, Column]:
     }
 
 
-ANALYSIS_NAMES = list(
-    (
-        "price_p05 price_p95 width log_width avg_temperature avg_temperature_sq avg_temperature_cub avg_humidity "
-        "precpt avg_wind_level n_stores n_stores_log n_stores_inv width_per_store dow day_of_month week_of_year "
-        "month holiday_flag activity_flag"
-    ).split()
-)
+ANALYSIS_NAMES = [
+    "price_p05",
+    "price_p95",
+    "width",
+    "log_width",
+    "avg_temperature",
+    "avg_temperature_sq",
+    "avg_temperature_cub",
+    "avg_humidity",
+    "precpt",
+    "avg_wind_level",
+    "n_stores",
+    "n_stores_log",
+    "n_stores_inv",
+    "width_per_store",
+    "dow",
+    "day_of_month",
+    "week_of_year",
+    "month",
+    "holiday_flag",
+    "activity_flag",
+]
 COLLINEARITY_NAMES = [n for n in ANALYSIS_NAMES if n not in ("price_p05", "price_p95")]
 CALENDAR_NAMES = ("dow", "day_of_month", "week_of_year", "month")
 

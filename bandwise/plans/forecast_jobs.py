@@ -15,10 +15,8 @@ The end-to-end forecast follows the original solution's steps:
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +28,11 @@ from bandwise.operators.isolation import flag_isolated
 from bandwise.operators.ranking import checkpointed
 from bandwise.operators.stats import split_summary
 from bandwise.plans import features as fe
+from bandwise.session import work_dir
 from bandwise.sources import ingest as ing
 from bandwise.sources.csv_io import write_submission
 from bandwise.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 # Each bound's model starts from the row's previous value of that bound, so the trees
 # learn how a band departs from the last known one (see operators.boosting).
@@ -57,23 +55,26 @@ def repaired_predictions(served: DataFrame, low, high) -> DataFrame:
     return pred.withColumns({"pred_p05": lo, "pred_p95": hi})
 
 
-def backtest(history: DataFrame, cutoff: str = DEFAULT_CUTOFF, **params):
+def backtest(history: DataFrame, cutoff: str = DEFAULT_CUTOFF, out_dir: str | None = None, **params):
     """Fit on rows before ``cutoff``, score the rest for all candidates.
 
+    Writes rows and date range of both splits to ``splits`` and the predictions to ``holdout``,
+    under ``out_dir`` or a folder of the run's own.
+
     Returns ``(choice, grid, split_state, holdout)``; ``choice`` is one row of
     ``mid_shift, width_mult, iou, best_iou``.
     """
     train, val = train_rows(history, cutoff), validation_rows(history, cutoff)
-    if log.isEnabledFor(logging.INFO):
-        # A full pass over the history, so it runs only when the log line is wanted.
-        for row in split_summary(time_split(history, cutoff)).collect():
-            log.info("split %s: %s to %s, %d rows", row["split"], row["first_dt"], row["last_dt"], row["rows"])
+    spark = history.sparkSession
+    out = out_dir or work_dir(spark, "backtest")
+    split_summary(time_split(history, cutoff)).write.mode("overwrite").parquet(f"{out}/splits")
     tf = fe.training_features(train)
     low, high = fit_models(tf, **params)
     state = fe.fit_serving_state(tf)
     served = fe.serving_features(val, state, keep=["product_id", "dt", "price_p05", "price_p95"])
     holdout = repaired_predictions(served, low, high).select("price_p05", "price_p95", "pred_p05", "pred_p95")
-    holdout = holdout.persist(StorageLevel.MEMORY_AND_DISK)
+    holdout.write.mode("overwrite").parquet(f"{out}/holdout")
+    holdout = spark.read.schema(holdout.schema).parquet(f"{out}/holdout")
     grid = checkpointed(cal.calibration_grid(holdout))
     robust = cal.robust_candidate(grid)
     best = grid.agg(F.max("iou").alias("best_iou"))

@@ -35,7 +35,7 @@ def _scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curate the feed, write the current history and the quarantine, return the written history.
 
-    The run's counts (read, usable, quarantined, kept) are written beside the tables.
+    The run's counts (read, usable, quarantined, kept, superseded) are written beside the tables.
     """
     from bandwise.session import work_dir
 
@@ -591,7 +591,10 @@ HIERARCHY_STATS_SQL = W(
 
 
 def describe_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """n_stores of history rows beside n_stores of scoring rows whose product has no history."""
+    """n_stores of history rows beside n_stores of scoring rows whose product has no history.
+
+    Both cohorts are always listed; one without rows has a count of 0 and null statistics.
+    """
     hist = _history(spark, base_dir)
     scoring = _scoring(spark, base_dir)
     new_rows = scoring.join(sets.distinct_keys(hist), "product_id", "left_anti")
@@ -599,7 +602,7 @@ def describe_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
         new_rows.select(F.lit("new_products").alias("cohort"), "n_stores")
     )
     described = stats.describe_values(both, "n_stores", "cohort")
-    cohorts = both.select("cohort").distinct()
+    cohorts = spark.createDataFrame([("history",), ("new_products",)], "cohort string")
     return cohorts.join(described, "cohort", "left").select(
         "cohort", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max"
     )
@@ -610,9 +613,10 @@ DESCRIBE_COHORTS_SQL = W(
       SELECT 'history' AS cohort, n_stores FROM current_history
       UNION ALL SELECT 'new_products', n_stores FROM price_scoring
       WHERE product_id NOT IN (SELECT product_id FROM current_history))
-    SELECT cohort, count(n_stores) AS count, avg(n_stores) AS mean, stddev_samp(n_stores) AS std, min(n_stores) AS min,
+    SELECT c.cohort, count(n_stores) AS count, avg(n_stores) AS mean, stddev_samp(n_stores) AS std, min(n_stores) AS min,
     quantile_cont(n_stores, 0.25) AS q25, quantile_cont(n_stores, 0.5) AS q50, quantile_cont(n_stores, 0.75) AS q75,
-    max(n_stores) AS max FROM cohort_rows GROUP BY cohort"""
+    max(n_stores) AS max FROM (VALUES ('history'), ('new_products')) AS c (cohort) LEFT JOIN cohort_rows AS r
+    ON r.cohort = c.cohort GROUP BY c.cohort"""
 )
 
 

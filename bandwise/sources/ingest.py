@@ -83,35 +83,29 @@ class IngestResult:
 def ingest(feed: DataFrame) -> IngestResult:
     """Curate a bound feed: current history, quarantine and the run's record counts.
 
-    ``counts`` has one row per measure: ``read``, ``usable``, ``quarantined`` and ``kept``;
-    usable minus kept is the number of superseded records (repeats included).
+    ``counts`` has one row per measure: ``read``, ``usable``, ``quarantined``, ``kept``
+    and ``superseded`` (usable records, repeats included, that another one replaces).
     """
     current = curate(feed)
     return IngestResult(current=current, quarantined=quarantine(feed), counts=run_counts(feed, current))
 
 
 def run_counts(feed: DataFrame, current: DataFrame) -> DataFrame:
-    """Record counts of a curation run: ``read``, ``usable``, ``quarantined`` and ``kept``.
+    """Record counts of a curation run: ``read``, ``usable``, ``quarantined``, ``kept``, ``superseded``.
 
     Pass the written current table as ``current`` to count it from storage instead of
     curating the feed again.
     """
-    totals = feed.agg(
+    none = F.lit(0).cast("long")
+    seen = feed.agg(
         F.count(F.lit(1)).alias("read"),
         F.count_if(is_usable()).alias("usable"),
         F.count_if(~is_usable()).alias("quarantined"),
-    )
-    kept = current.agg(F.count(F.lit(1)).alias("records")).select(F.lit("kept").alias("measure"), "records")
-    counts = totals.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("read").alias("measure"), F.col("read").alias("records")),
-                F.struct(F.lit("usable").alias("measure"), F.col("usable").alias("records")),
-                F.struct(F.lit("quarantined").alias("measure"), F.col("quarantined").alias("records")),
-            )
-        )
-    ).unionByName(kept)
-    return counts
+    ).withColumn("kept", none)
+    kept = current.agg(F.count(F.lit(1)).alias("kept")).select(none.alias("read"), none.alias("usable"), none.alias("quarantined"), "kept")
+    totals = seen.unionByName(kept).agg(*[F.sum(c).alias(c) for c in ("read", "usable", "quarantined", "kept")])
+    totals = totals.withColumn("superseded", F.col("usable") - F.col("kept"))
+    return totals.unpivot([], totals.columns, "measure", "records")
 
 
 def write_ingest(result: IngestResult, out_dir: str) -> dict[str, str]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,20 +28,20 @@ def write_batch_part(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-def committed_parts(root: str) -> list[str]:
-    """Folders under ``root`` whose write completed."""
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if not os.path.isdir(local):
+def committed_parts(spark: SparkSession, root: str) -> list[str]:
+    """Batch folders under ``root`` whose write completed, in batch order, in any store that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(path):
         return []
-    out = []
-    for name in sorted(os.listdir(local)):
-        if name.startswith("batch_id=") and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-            out.append(f"{root}/{name}")
-    return out
+    names = [f.getPath().getName() for f in store.listStatus(path)]
+    batches = sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
+    parts = [f"{root}/batch_id={b}" for b in batches]
+    return [p for p in parts if store.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{p}/_SUCCESS"))]
 
 
 def read_parts(spark: SparkSession, root: str, schema) -> DataFrame:
-    parts = committed_parts(root)
+    parts = committed_parts(spark, root)
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*parts)

@@ -23,7 +23,7 @@ from bandwise.streaming.common import committed_parts, run_available, stream_glo
 
 
 def _latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    parts = committed_parts(root)
+    parts = committed_parts(spark, root)
     if before is not None:
         parts = [p for p in parts if int(p.rsplit("=", 1)[1]) < before]
     return spark.read.parquet(parts[-1]) if parts else None
@@ -33,7 +33,7 @@ def _apply_batch(state_dir: str, scoring: DataFrame, truth: DataFrame):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch_part(batch, f"{state_dir}/rows", batch_id)
-        parts = [p for p in committed_parts(f"{state_dir}/rows") if int(p.rsplit("=", 1)[1]) <= batch_id]
+        parts = [p for p in committed_parts(spark, f"{state_dir}/rows") if int(p.rsplit("=", 1)[1]) <= batch_id]
         all_rows = spark.read.schema(BAND_SUBMISSIONS_SCHEMA).parquet(*parts)
         touched = batch.select("submission_id").distinct()
         regraded = score_submissions(all_rows.join(touched, "submission_id", "left_semi"), scoring, truth)

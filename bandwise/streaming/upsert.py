@@ -22,20 +22,20 @@ from bandwise.sources.tables import PRICE_HISTORY_SCHEMA
 from bandwise.streaming.common import committed_parts, run_available, stream_glob, table_stream, write_batch_part
 
 
-def _snapshots(state_dir: str) -> list[tuple[int, str]]:
+def _snapshots(spark: SparkSession, state_dir: str) -> list[tuple[int, str]]:
     root = f"{state_dir}/snapshots"
     out = []
-    for path in committed_parts(root):
+    for path in committed_parts(spark, root):
         out.append((int(path.rsplit("=", 1)[1]), path))
     return out
 
 
 def read_current_history(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current history kept by the upsert job: latest snapshot plus later deltas."""
-    snaps = _snapshots(state_dir)
+    snaps = _snapshots(spark, state_dir)
     upto = snaps[-1][0] if snaps else -1
     paths = [snaps[-1][1]] if snaps else []
-    for path in committed_parts(f"{state_dir}/deltas"):
+    for path in committed_parts(spark, f"{state_dir}/deltas"):
         if int(path.rsplit("=", 1)[1]) > upto:
             paths.append(path)
     if not paths:
@@ -75,7 +75,7 @@ def history_stream_upsert(spark: SparkSession, base_dir: str, state_dir: str | N
 
 
 def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    parts = committed_parts(f"{state_dir}/quarantine")
+    parts = committed_parts(spark, f"{state_dir}/quarantine")
     return spark.read.parquet(*parts) if parts else None
 
 

@@ -57,6 +57,21 @@ def test_leaderboard_restart(spark):
     assert_frames_match(got, duck(grading.TEAM_LEADERBOARD_SQL, base))
 
 
+def test_many_batches_with_restart(spark):
+    """Batch 10 comes after batch 9, not after batch 1, in both kinds of state."""
+    base = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-")
+    for part in (0, 1):
+        for table in ("band_submissions", "price_history"):
+            rows = spark.read.parquet(f"{base}/{table}.parquet")
+            half = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == part)
+            half.repartition(7).write.mode("append").parquet(f"{work}/{table}")
+        leaderboard.start_leaderboard(spark, f"{work}/band_submissions", base, f"{work}/board")
+        upsert.start_history_upsert(spark, f"{work}/price_history", f"{work}/history", compact_every=3)
+    assert_frames_match(spark_frame(leaderboard.read_leaderboard(spark, f"{work}/board")), duck(grading.TEAM_LEADERBOARD_SQL, base))
+    assert_frames_match(spark_frame(upsert.read_current_history(spark, f"{work}/history")), duck(history_jobs.INGEST_HISTORY_SQL, base))
+
+
 def test_registered_streams_match_batch(spark):
     base = data_dir("sf0.001")
     assert_frames_match(spark_frame(delivery.delivery_monitor(spark, base)), duck(delivery.DELIVERY_MONITOR_SQL, base))
