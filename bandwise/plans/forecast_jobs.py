@@ -39,9 +39,10 @@ from bandwise.sources.tables import read_table
 MODEL_OFFSETS = {"low_offset": "price_p05_lag1", "high_offset": "price_p95_lag1"}
 
 
-def fit_models(tf: fe.TrainingFeatures, **params):
+def fit_models(tf: fe.TrainingFeatures, features: list[str] = fe.MODEL_FEATURES, **params):
+    """Models of both bounds from the training columns named in ``features``."""
     feats = checkpointed(tf.features)
-    return boosting.fit_bounds(feats, fe.MODEL_FEATURES, **{**MODEL_OFFSETS, **params})
+    return boosting.fit_bounds(feats, features, **{**MODEL_OFFSETS, **params})
 
 
 def predict_bands(served: DataFrame, low, high) -> DataFrame:

@@ -41,9 +41,12 @@ def submission_headers(subs: DataFrame) -> DataFrame:
 
 
 def submitted_rows(subs: DataFrame) -> DataFrame:
-    """Per (submission, row_id): how often it was given and, when once, its band."""
+    """Per (submission, row_id): its round, how often it was given and, when once, its band."""
     return subs.groupBy("submission_id", "row_id").agg(
-        F.count(F.lit(1)).alias("times"), F.first("price_p05").alias("sub_p05"), F.first("price_p95").alias("sub_p95")
+        F.min("round_id").alias("sub_round"),
+        F.count(F.lit(1)).alias("times"),
+        F.first("price_p05").alias("sub_p05"),
+        F.first("price_p95").alias("sub_p95"),
     )
 
 
@@ -63,8 +66,7 @@ def row_scores(subs: DataFrame, scoring: DataFrame, truth: DataFrame) -> DataFra
     ``stray`` (not a scoring row of the round), ``score``, plus the scoring row's ``dt``
     and ``product_id``.
     """
-    heads = submission_headers(subs).select("submission_id", F.col("round_id").alias("sub_round"))
-    given = submitted_rows(subs).join(heads, "submission_id")
+    given = submitted_rows(subs)
     rows = scoring.select("row_id", F.col("round_id").alias("row_round"), "dt", "product_id")
     truth_b = truth.select("row_id", F.col("price_p05").alias("true_p05"), F.col("price_p95").alias("true_p95"))
     joined = given.join(rows, "row_id", "left").join(truth_b, "row_id", "left")

@@ -7,6 +7,7 @@ import pytest
 from bandwise.plans import analysis_jobs as aj
 from bandwise.plans import features as fe
 from bandwise.plans import forecast_jobs as fj
+from bandwise.sources import ingest
 from bandwise.sources.tables import PRICE_HISTORY_SCHEMA, PRICE_SCORING_SCHEMA
 
 from .conftest import data_dir
@@ -103,3 +104,13 @@ def test_feature_importance_laws(spark):
     assert (out.loc[out.splits == 0, "gain"] == 0).all()
     best_width = out[out.feature.isin(["width", "log_width", "width_per_store"])]["rank"].min()
     assert best_width < out[out.feature.isin(aj.CALENDAR_NAMES)]["rank"].min()
+
+
+def test_backtest_with_chosen_features(spark, sf0001, tmp_path):
+    """A caller may choose the model's inputs; the split report and the predictions are written."""
+    history = ingest.materialized_history(spark, sf0001)
+    choice, _, _, _ = fj.backtest(history, out_dir=str(tmp_path), features=["price_p05_lag1", "price_p95_lag1"])
+    assert 0 < choice.first()["iou"] <= 1
+    rows = {r["split"]: r["rows"] for r in spark.read.parquet(f"{tmp_path}/splits").collect()}
+    assert rows["validation"] == spark.read.parquet(f"{tmp_path}/holdout").count() > 0
+    assert sum(rows.values()) == history.count()
