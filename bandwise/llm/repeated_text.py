@@ -12,6 +12,7 @@ the strings are long, what was never split is a repeated string. No suffix is so
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -25,6 +26,8 @@ from bandwise.llm.common import packed, read_corpus_table, text_bytes
 LENGTH = 100
 #: Length of the substrings whose smallest hash decides where a string goes (a power of two).
 GRAM = 16
+#: Equal strings agree in at least so many bytes before or after that substring.
+SIDE = (LENGTH - GRAM) // 2
 #: Suffixes in a shard. Shards only bound the size of one sort.
 SHARD_SUFFIXES = 1 << 18
 #: Bytes that one round of the merge may cover; all divide LENGTH.
@@ -36,7 +39,7 @@ _RANDOM = np.random.default_rng(17)
 _BYTE_HASHES = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64)
 _FACTORS = _RANDOM.integers(0, 1 << 63, 8, dtype=np.uint64) | np.uint64(1)
 
-_STRETCH = pa.schema([("hash", pa.uint32()), ("id", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("strings", pa.int32()), ("periodic", pa.bool_()), ("bytes", pa.large_binary())])
+_STRETCH = pa.schema([("hash", pa.uint32()), ("id", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("strings", pa.int32()), ("gram", pa.int8()), ("periodic", pa.bool_()), ("bytes", pa.large_binary())])
 _SPAN = "id long, version int, start int, stop int"
 
 
@@ -49,9 +52,10 @@ def _sliding(pick: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
     return pick(x[:n], x[width - size : width - size + n])
 
 
-def smallest_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every string of LENGTH bytes the smallest hash of the GRAM-byte substrings in it; and
-    the places where a substring that gave such a hash comes again within the same string."""
+def smallest_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every string of LENGTH bytes the smallest hash of the GRAM-byte substrings in it; for
+    every run of strings with one such hash the place of its substring; and the places where
+    such a substring comes again within the same string."""
     h, size, step = _BYTE_HASHES[raw], 1, 0
     while size < GRAM:
         h = h[:-size] * _FACTORS[step] + h[size:]
@@ -62,7 +66,8 @@ def smallest_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     least = _sliding(np.minimum, h, width)
     padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
     chosen = np.flatnonzero(_sliding(np.maximum, padded, width) == h)
-    return least, chosen[1:][(h[chosen[1:]] == h[chosen[:-1]]) & (np.diff(chosen) <= width)]
+    same = h[chosen[1:]] == h[chosen[:-1]]
+    return least, chosen[np.append(True, ~same)], chosen[1:][same]
 
 
 def stretches(texts: pa.Array, ids: np.ndarray, versions: np.ndarray) -> Iterator[pa.Table]:
@@ -73,7 +78,8 @@ def stretches(texts: pa.Array, ids: np.ndarray, versions: np.ndarray) -> Iterato
         last = max(first + 1, int(np.searchsorted(at, at[first] + SLICE_BYTES, "right")) - 1)
         part, ends = raw[at[first] : at[last]], at[first : last + 1] - at[first]
         if len(part) >= LENGTH:
-            h, again = smallest_hashes(part)
+            h, gram, again = smallest_hashes(part)
+            run = np.cumsum(np.append(False, h[1:] != h[:-1]))
             doc = np.repeat(np.arange(first, last), np.diff(ends))[: len(h)]
             whole = np.arange(len(h)) + LENGTH <= ends[doc - first + 1]  # the string ends in its text
             new = np.flatnonzero(np.concatenate([[True], (h[1:] != h[:-1]) | (doc[1:] != doc[:-1]) | (whole[1:] != whole[:-1])]))
@@ -82,8 +88,9 @@ def stretches(texts: pa.Array, ids: np.ndarray, versions: np.ndarray) -> Iterato
             periodic = np.searchsorted(again, stop + LENGTH - GRAM) > np.searchsorted(again, new)
             data = part.tobytes()
             own = doc[new]
+            gram = np.where(periodic, 0, gram[run[new]] - new).astype(np.int8)
             yield pa.table(
-                [(h[new] >> np.uint64(32)).astype(np.uint32), ids[own], versions[own], (new - ends[own - first]).astype(np.int32), (stop - new).astype(np.int32), periodic,
+                [(h[new] >> np.uint64(32)).astype(np.uint32), ids[own], versions[own], (new - ends[own - first]).astype(np.int32), (stop - new).astype(np.int32), gram, periodic,
                  pa.array([data[a:b] for a, b in zip(new.tolist(), (stop + LENGTH - 1).tolist(), strict=True)], pa.large_binary())],
                 schema=_STRETCH,
             )
@@ -205,11 +212,26 @@ def _with_partners(table: pa.Table) -> pa.Table:
     return table.filter(pa.array((n[group] > 1) | table["periodic"].to_numpy()))
 
 
+def _with_shared_side(table: pa.Table) -> pa.Table:
+    """Stretches that may share a whole string with another one, or repeat themselves.
+
+    Short phrases are common, so most stretches with the same smallest hash differ close by.
+    """
+    hashes, periodic = table["hash"].to_numpy(), table["periodic"].to_numpy()
+    sides = [
+        (text[at : at + GRAM + SIDE], text[max(at - SIDE, 0) : at + GRAM])
+        for text, at in zip(table["bytes"].to_pylist(), table["gram"].to_pylist(), strict=True)
+    ]
+    seen = Counter(side for both in sides for side in both if len(side) == GRAM + SIDE)
+    shared = np.fromiter((seen[after] > 1 or seen[before] > 1 for after, before in sides), bool, len(sides))
+    return table.filter(pa.array(shared | np.isin(hashes, hashes[periodic])))
+
+
 def resolve_bucket(table: pa.Table) -> pa.Table:
     """The spans of all strings in a bucket that start earlier elsewhere."""
     first, copies = settle_copies(_with_partners(table))
     out = [_spans(copies, copies["start"].to_numpy(), copies["strings"].to_numpy())]
-    first = _with_partners(first)
+    first = _with_shared_side(first)
     if len(first):
         text, offset, block = repeated_starts(first["bytes"].to_pylist())
         ids, start = first["id"].to_numpy()[text], first["start"].to_numpy()[text] + offset
@@ -246,7 +268,7 @@ def _sent(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
 
 def _written(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))) as writer:
         writer.write_table(table.combine_chunks())
     return sink.getvalue().to_pybytes()
 
