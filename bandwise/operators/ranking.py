@@ -6,18 +6,20 @@ each task numbers its own rows in order, and a small table of per-task totals gi
 task its offset. The offset table has one row per (task, group), so it stays small, and a
 group that spans many tasks (a hot key) is split across them rather than piled into one.
 
-Every step is deterministic given the input, so a task lost with its executor is
-recomputed to the same numbers.
+A task lost with its executor is recomputed to the same numbers, or the numbered rows are
+read again where they were written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bandwise.session import ensure_checkpoint_dir
+from bandwise.session import checkpoint_root
 
 _PID = "_rank_pid"
 _CUM = "_rank_cum"
@@ -104,13 +106,25 @@ def dense_positions(df: DataFrame, order_cols: list[str], name: str = "position"
     """Add a 0-based position in ``order_cols`` order, without gaps, independent of partitioning.
 
     Rows tied on every order column get distinct positions in an unspecified order, so
-    pass a unique key for a fully determined numbering.
+    pass a unique key for a fully determined numbering. The sorted rows are written once: Spark's
+    row ids give each row's task and its place there, and the tasks' row counts the rest.
     """
-    ranked = ranked_runs(df, order_cols, num_partitions=num_partitions)
-    return ranked.withColumn(name, F.col("_rank_start")).drop("_rank_start", "_rank_end", "_rank_total")
+    ranged = df.repartitionByRange(_num_partitions(df, num_partitions), *order_cols).sortWithinPartitions(*order_cols)
+    # A row id holds the task's number above its lower 33 bits and the place of the row below.
+    row_id = F.monotonically_increasing_id()
+    rows = checkpointed(ranged.withColumn(_CUM, row_id)).withColumns({_PID: F.shiftright(_CUM, 33), _CUM: F.col(_CUM).bitwiseAND((1 << 33) - 1)})
+    before = F.coalesce(F.sum("_rows").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = rows.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rows")).select(_PID, before.alias("_before"))
+    # One row per task, so the broadcast is bounded by the number of partitions.
+    return rows.join(F.broadcast(offsets), _PID).withColumn(name, F.col("_before") + F.col(_CUM)).drop(_PID, _CUM, "_before")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts lineage; later passes read only the columns and row groups they need.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -6,6 +6,7 @@ product and row clusters, tree-based feature importance and the wide analysis ta
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,8 @@ from bandwise.sources.tables import CONTEXT_COLUMNS
 KEY = ["product_id", "dt"]
 
 
-def _history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ing.current_history(spark, base_dir)
+def _history(spark: SparkSession, base_dir: str, context: Sequence[str] | None = None) -> DataFrame:
+    return ing.current_history(spark, base_dir, context)
 
 
 def _safe_ln(x: Column) -> Column:
@@ -82,6 +83,8 @@ ANALYSIS_NAMES = [
     "holiday_flag",
     "activity_flag",
 ]
+# Feed columns behind them, beside bounds and date.
+ANALYSIS_CONTEXT = [*CONTEXT_COLUMNS, "week_of_year", "holiday_flag", "activity_flag"]
 COLLINEARITY_NAMES = [n for n in ANALYSIS_NAMES if n not in ("price_p05", "price_p95")]
 CALENDAR_NAMES = ("dow", "day_of_month", "week_of_year", "month")
 
@@ -95,7 +98,7 @@ def analysis_rows(history: DataFrame) -> DataFrame:
 
 
 def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = mv.standardize(_history(spark, base_dir), list(CONTEXT_COLUMNS))
+    out = mv.standardize(ing.materialized_history(spark, base_dir, CONTEXT_COLUMNS), list(CONTEXT_COLUMNS))
     return out.select(*KEY, *[f"z_{c}" for c in CONTEXT_COLUMNS])
 
 
@@ -114,9 +117,9 @@ STANDARDIZE_SQL = ing.with_current_history(
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of the 20 analysis columns (400 rows)."""
-    rows = analysis_rows(_history(spark, base_dir))
+    rows = analysis_rows(_history(spark, base_dir, ANALYSIS_CONTEXT))
     cov, sd, _ = mv.covariance_matrix(rows, ANALYSIS_NAMES)
-    return mv.matrix_frame(rows, ANALYSIS_NAMES, mv.correlation_from_covariance(cov, sd))
+    return mv.matrix_frame(spark, ANALYSIS_NAMES, mv.correlation_from_covariance(cov, sd))
 
 
 _ANALYSIS_SQL = {
@@ -169,38 +172,23 @@ def _correlation_sql() -> str:
 CORRELATION_MATRIX_SQL = _correlation_sql()
 
 
-def vif_scores(history: DataFrame) -> tuple[DataFrame, list[tuple[str, float | None]]]:
-    rows = analysis_rows(history).select(*COLLINEARITY_NAMES)
-    cov, sd, _ = mv.covariance_matrix(rows, COLLINEARITY_NAMES)
-    corr = mv.correlation_from_covariance(cov, sd)
-    return rows, mv.variance_inflation(corr, COLLINEARITY_NAMES)
-
-
-def _score_frame(rows: DataFrame, scores: list[tuple[str, float | None]], value: str) -> DataFrame:
-    structs = [
-        F.struct(F.lit(n).alias("feature"), (F.lit(None).cast("double") if v is None else F.lit(float(v))).alias(value))
-        for n, v in scores
-    ]
-    return rows.agg(F.count(F.lit(1)).alias("_n")).select(F.inline(F.array(*structs)))
+def vif_scores(history: DataFrame) -> list[tuple[str, float | None]]:
+    """Each collinearity column with its variance inflation, from one pass over ``history``."""
+    cov, sd, _ = mv.covariance_matrix(analysis_rows(history), COLLINEARITY_NAMES)
+    return mv.variance_inflation(mv.correlation_from_covariance(cov, sd), COLLINEARITY_NAMES)
 
 
 def variance_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
     """VIF of each of the 18 collinearity columns against all the others."""
-    rows, scores = vif_scores(_history(spark, base_dir))
-    return _score_frame(rows, scores, "vif")
+    scores = vif_scores(_history(spark, base_dir, ANALYSIS_CONTEXT))
+    return spark.createDataFrame(scores, "feature string, vif double")
 
 
 def top_vif_features(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
     """The ``k`` most collinear columns; infinite VIF ranks highest, ties by name."""
-    rows, scores = vif_scores(_history(spark, base_dir))
+    scores = vif_scores(_history(spark, base_dir, ANALYSIS_CONTEXT))
     ranked = sorted([(n, v) for n, v in scores if v is not None], key=lambda t: (-t[1], t[0]))[:k]
-    structs = [
-        F.struct(F.lit(i + 1).alias("rank"), F.lit(n).alias("feature"), F.lit(float(v)).alias("vif"))
-        for i, (n, v) in enumerate(ranked)
-    ]
-    if not structs:
-        return rows.limit(0).select(F.lit(1).alias("rank"), F.lit("").alias("feature"), F.lit(0.0).alias("vif"))
-    return rows.agg(F.count(F.lit(1)).alias("_n")).select(F.inline(F.array(*structs)))
+    return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(ranked)], "rank int, feature string, vif double")
 
 
 # ---------------------------------------------------------------- weather components
@@ -230,7 +218,7 @@ def weather_components(history: DataFrame, k: int = 3) -> tuple[DataFrame, np.nd
 
 
 def weather_pca(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, _ = weather_components(_history(spark, base_dir))
+    out, _ = weather_components(ing.materialized_history(spark, base_dir, CONTEXT_COLUMNS))
     return out.select(*KEY, *PCA_NAMES)
 
 
@@ -250,36 +238,35 @@ def _surface_terms() -> dict[str, Column]:
     return {"t": t, "h": h, "t2": t * t, "th": t * h, "h2": h * h}
 
 
-def fit_surface(history: DataFrame) -> tuple[DataFrame, np.ndarray, int]:
-    rows = _surface_rows(history)
-    beta, n = mv.least_squares(rows, _surface_terms(), "price_p05")
-    return rows, beta, n
-
-
 def response_surface_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares coefficients of the lower bound on a quadratic in temperature and humidity."""
-    rows, beta, _ = fit_surface(_history(spark, base_dir))
-    names = ["intercept"] + SURFACE_TERMS
-    structs = [F.struct(F.lit(n).alias("term"), F.lit(float(b)).alias("coefficient")) for n, b in zip(names, beta)]
-    return rows.agg(F.count(F.lit(1)).alias("rows")).select(F.inline(F.array(*structs)), "rows")
+    rows = _surface_rows(_history(spark, base_dir, ["avg_temperature", "avg_humidity"]))
+    beta, n = mv.least_squares(rows, _surface_terms(), "price_p05")
+    terms = zip(["intercept", *SURFACE_TERMS], beta.tolist(), strict=True)
+    return spark.createDataFrame([(term, b, n) for term, b in terms], "term string, coefficient double, rows long")
 
 
 def response_surface_grid(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    """The fitted surface on an ``n x n`` grid spanning the fitted temperature and humidity."""
-    rows, beta, _ = fit_surface(_history(spark, base_dir))
-    b0, bt, bh, bt2, bth, bh2 = [float(b) for b in beta]
+    """The fitted surface on an ``n x n`` grid spanning the fitted temperature and humidity.
+
+    Without rows to fit, coordinates and predictions are null.
+    """
+    rows = checkpointed(_surface_rows(_history(spark, base_dir, ["avg_temperature", "avg_humidity"])).select("price_p05", "avg_temperature", "avg_humidity"))
+    beta, _ = mv.least_squares(rows, _surface_terms(), "price_p05")
     span = rows.agg(
         F.min("avg_temperature").alias("t0"), F.max("avg_temperature").alias("t1"),
         F.min("avg_humidity").alias("h0"), F.max("avg_humidity").alias("h1"),
-    )
-    steps = F.sequence(F.lit(0), F.lit(n - 1))
-    grid = span.select("*", F.explode(steps).alias("i")).select("*", F.explode(steps).alias("j"))
-    t = F.col("t0") + F.col("i") * (F.col("t1") - F.col("t0")) / F.lit(n - 1)
-    h = F.col("h0") + F.col("j") * (F.col("h1") - F.col("h0")) / F.lit(n - 1)
-    grid = grid.select(F.col("i").cast("int").alias("i"), F.col("j").cast("int").alias("j"), t.alias("avg_temperature"), h.alias("avg_humidity"))
-    tt, hh = F.col("avg_temperature"), F.col("avg_humidity")
-    pred = F.lit(b0) + F.lit(bt) * tt + F.lit(bh) * hh + F.lit(bt2) * tt * tt + F.lit(bth) * tt * hh + F.lit(bh2) * hh * hh
-    return grid.withColumn("predicted", pred)
+    ).first()
+    grid = []
+    for i in range(n):
+        for j in range(n):
+            if span["t0"] is None:
+                grid.append((i, j, None, None, None))
+                continue
+            t = span["t0"] + i * (span["t1"] - span["t0"]) / (n - 1)
+            h = span["h0"] + j * (span["h1"] - span["h0"]) / (n - 1)
+            grid.append((i, j, t, h, float(beta @ [1.0, t, h, t * t, t * h, h * h])))
+    return spark.createDataFrame(grid, "i int, j int, avg_temperature double, avg_humidity double, predicted double")
 
 
 # ---------------------------------------------------------------- clusters
@@ -304,7 +291,7 @@ def product_cluster_frame(history: DataFrame, k: int = 5, seed: int = 42) -> Dat
 
 
 def cluster_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return product_cluster_frame(_history(spark, base_dir)).select("product_id", "cluster_id")
+    return product_cluster_frame(_history(spark, base_dir, [])).select("product_id", "cluster_id")
 
 
 def row_cluster_frame(history: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
@@ -316,7 +303,7 @@ def row_cluster_frame(history: DataFrame, k: int = 5, seed: int = 42) -> DataFra
 
 
 def cluster_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return row_cluster_frame(_history(spark, base_dir)).select(*KEY, "product_cluster")
+    return row_cluster_frame(_history(spark, base_dir, ["n_stores", "avg_temperature", "avg_humidity"])).select(*KEY, "product_cluster")
 
 
 def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -325,7 +312,7 @@ def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     Distances are squared Euclidean, which MLlib evaluates in time linear in the number
     of products; the plain Euclidean silhouette needs every pair of products.
     """
-    frame = checkpointed(product_cluster_frame(_history(spark, base_dir)))
+    frame = checkpointed(product_cluster_frame(_history(spark, base_dir, [])))
     value = clustering.silhouette(frame, PRODUCT_CLUSTER_FEATURES, "cluster_id", weight_col="rows")
     return frame.agg(
         F.count(F.lit(1)).alias("products"), F.count_distinct("cluster_id").alias("clusters")
@@ -346,7 +333,7 @@ def feature_importance(spark: SparkSession, base_dir: str, trees: int = 100, see
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    rows = checkpointed(analysis_rows(_history(spark, base_dir)))
+    rows = checkpointed(analysis_rows(_history(spark, base_dir, ANALYSIS_CONTEXT)))
     vec = VectorAssembler(inputCols=COLLINEARITY_NAMES, outputCol="_fi_features").transform(rows)
     model = GBTRegressor(
         featuresCol="_fi_features", labelCol="price_p05", maxIter=trees, seed=seed, maxDepth=max_depth
@@ -356,16 +343,11 @@ def feature_importance(spark: SparkSession, base_dir: str, trees: int = 100, see
     gains = model.featureImportances.toArray().tolist()
     ranked = sorted(range(len(COLLINEARITY_NAMES)), key=lambda i: (-splits[i], COLLINEARITY_NAMES[i]))
     rank_of = {i: r + 1 for r, i in enumerate(ranked)}
-    structs = [
-        F.struct(
-            F.lit(COLLINEARITY_NAMES[i]).alias("feature"),
-            F.lit(int(splits[i])).cast("long").alias("splits"),
-            F.lit(float(gains[i]) if not math.isnan(gains[i]) else 0.0).alias("gain"),
-            F.lit(rank_of[i]).alias("rank"),
-        )
-        for i in range(len(COLLINEARITY_NAMES))
+    found = [
+        (name, splits[i], 0.0 if math.isnan(gains[i]) else gains[i], rank_of[i])
+        for i, name in enumerate(COLLINEARITY_NAMES)
     ]
-    return rows.agg(F.count(F.lit(1)).alias("_n")).select(F.inline(F.array(*structs)))
+    return spark.createDataFrame(found, "feature string, splits long, gain double, rank int")
 
 
 # ---------------------------------------------------------------- wide analysis table
@@ -374,7 +356,7 @@ def feature_importance(spark: SparkSession, base_dir: str, trees: int = 100, see
 def enrich_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide analysis table: derived columns, product statistics, anomaly, clusters,
     weather components and per-level hierarchy statistics on every uncrossed history row."""
-    hist = filter_valid_interval(_history(spark, base_dir))
+    hist = filter_valid_interval(ing.materialized_history(spark, base_dir))
     wide = intervals.interval_geometry(hist).withColumnRenamed("price_range", "price_width")
     wide = calendar.cyclic_encode(wide)
     wide = weather.log_features(weather.power_features(wide))

@@ -158,7 +158,7 @@ def isolation_forest(spark: SparkSession, base_dir: str, contamination: float =
     """Anomaly score and 1% flag of every history row by band, width, stores and temperature."""
     from bandwise.operators.isolation import fit_isolation_forest
 
-    hist = ing.current_history(spark, base_dir).withColumn("price_range", F.col("price_p95") - F.col("price_p05"))
+    hist = ing.current_history(spark, base_dir, ["n_stores", "avg_temperature"]).withColumn("price_range", F.col("price_p95") - F.col("price_p05"))
     hist = checkpointed(hist)
     forest = fit_isolation_forest(hist, fe.ANOMALY_FEATURES, ["product_id", "dt"], seed=322)
     return flag_isolated(hist, forest, contamination).select("product_id", "dt", "score", "is_anomaly")

@@ -7,6 +7,8 @@ DuckDB SQL over views named after the tables; tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +16,15 @@ from bandwise.functions import calendar, intervals, weather
 from bandwise.operators import cleaning, ranking, series, sets, stats
 from bandwise.operators.quality import history_quality_report as _quality_report
 from bandwise.sources import ingest as ing
-from bandwise.sources.tables import CONTEXT_COLUMNS, SCHEMAS, read_table, table_path
+from bandwise.sources.tables import CATEGORY_COLUMNS, CONTEXT_COLUMNS, SCHEMAS, WEATHER_COLUMNS, read_table, table_path
 
 KEY = ["product_id", "dt"]
 CUTOFF = cleaning.DEFAULT_CUTOFF
 W = ing.with_current_history
 
 
-def _history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ing.current_history(spark, base_dir)
+def _history(spark: SparkSession, base_dir: str, context: Sequence[str] | None = None) -> DataFrame:
+    return ing.current_history(spark, base_dir, context)
 
 
 def _scoring(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +124,7 @@ UNION ALL SELECT 'band_submissions', count(*), 7 FROM band_submissions
 
 
 def time_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.time_split(_history(spark, base_dir), CUTOFF).select(*KEY, "split")
+    return cleaning.time_split(_history(spark, base_dir, []), CUTOFF).select(*KEY, "split")
 
 
 TIME_SPLIT_SQL = W(
@@ -131,7 +133,7 @@ TIME_SPLIT_SQL = W(
 
 
 def split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.split_summary(cleaning.time_split(_history(spark, base_dir), CUTOFF))
+    return stats.split_summary(cleaning.time_split(_history(spark, base_dir, []), CUTOFF))
 
 
 SPLIT_SUMMARY_SQL = W(
@@ -142,14 +144,14 @@ SPLIT_SUMMARY_SQL = W(
 
 
 def filter_positive_price(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.filter_positive_price(_history(spark, base_dir)).select(*KEY, "price_p05", "price_p95")
+    return cleaning.filter_positive_price(_history(spark, base_dir, [])).select(*KEY, "price_p05", "price_p95")
 
 
 FILTER_POSITIVE_PRICE_SQL = W("SELECT product_id, dt, price_p05, price_p95 FROM current_history WHERE price_p05 > 0")
 
 
 def filter_valid_interval(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.filter_valid_interval(_history(spark, base_dir)).select(*KEY, "price_p05", "price_p95")
+    return cleaning.filter_valid_interval(_history(spark, base_dir, [])).select(*KEY, "price_p05", "price_p95")
 
 
 FILTER_VALID_INTERVAL_SQL = W(
@@ -160,7 +162,7 @@ _INCOMPLETE = list(cleaning.INCOMPLETE_COLUMNS)
 
 
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.drop_incomplete(_history(spark, base_dir), _INCOMPLETE).select(*KEY, *_INCOMPLETE)
+    return cleaning.drop_incomplete(_history(spark, base_dir, _INCOMPLETE), _INCOMPLETE).select(*KEY, *_INCOMPLETE)
 
 
 DROP_INCOMPLETE_SQL = W(
@@ -170,7 +172,7 @@ DROP_INCOMPLETE_SQL = W(
 
 
 def fill_constant(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.fill_constant(_history(spark, base_dir)).select(*KEY, *CONTEXT_COLUMNS)
+    return cleaning.fill_constant(_history(spark, base_dir, CONTEXT_COLUMNS)).select(*KEY, *CONTEXT_COLUMNS)
 
 
 FILL_CONSTANT_SQL = W(
@@ -179,7 +181,7 @@ FILL_CONSTANT_SQL = W(
 
 
 def impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.impute_median(_history(spark, base_dir)).select(*KEY, *CONTEXT_COLUMNS)
+    return cleaning.impute_median(ing.materialized_history(spark, base_dir, CONTEXT_COLUMNS)).select(*KEY, *CONTEXT_COLUMNS)
 
 
 IMPUTE_MEDIAN_SQL = W(
@@ -189,12 +191,12 @@ IMPUTE_MEDIAN_SQL = W(
 
 
 def sample_rows(spark: SparkSession, base_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
-    return cleaning.sample_rows(_history(spark, base_dir), n, seed).select(*KEY, "price_p05", "price_p95")
+    return cleaning.sample_rows(_history(spark, base_dir, []), n, seed).select(*KEY, "price_p05", "price_p95")
 
 
 def segment_rows(spark: SparkSession, base_dir: str, category=None) -> DataFrame:
     """Rows of one third-level category; by default the one with the most rows."""
-    hist = _history(spark, base_dir)
+    hist = ing.materialized_history(spark, base_dir, ["third_category_id"])
     if category is None:
         category = cleaning.most_frequent(hist, "third_category_id")
     return cleaning.segment_rows(hist, "third_category_id", category).select(
@@ -212,7 +214,7 @@ SEGMENT_ROWS_SQL = W(
 
 
 def calendar_parts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return calendar.calendar_parts(_history(spark, base_dir)).select(*KEY, "dow", "day_of_month", "month")
+    return calendar.calendar_parts(_history(spark, base_dir, [])).select(*KEY, "dow", "day_of_month", "month")
 
 
 CALENDAR_PARTS_SQL = W(
@@ -222,7 +224,7 @@ CALENDAR_PARTS_SQL = W(
 
 
 def interval_geometry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return intervals.interval_geometry(_history(spark, base_dir)).select(*KEY, "price_mid", "price_range", "rel_price_range")
+    return intervals.interval_geometry(_history(spark, base_dir, [])).select(*KEY, "price_mid", "price_range", "rel_price_range")
 
 
 INTERVAL_GEOMETRY_SQL = W(
@@ -234,7 +236,7 @@ INTERVAL_GEOMETRY_SQL = W(
 
 
 def cyclic_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = calendar.cyclic_encode(_history(spark, base_dir))
+    out = calendar.cyclic_encode(_history(spark, base_dir, ["week_of_year"]))
     return out.select(*KEY, *[f"{p}_{f}" for p in calendar.CYCLE_PERIODS for f in ("sin", "cos")])
 
 
@@ -249,7 +251,7 @@ CYCLIC_ENCODE_SQL = W(
 
 
 def power_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weather.power_features(_history(spark, base_dir)).select(
+    return weather.power_features(_history(spark, base_dir, ["avg_temperature", "avg_humidity", "avg_wind_level"])).select(
         *KEY, "temp_squared", "temp_cub", "humidity_squared", "wind_squared"
     )
 
@@ -263,7 +265,7 @@ POWER_FEATURES_SQL = W(
 
 
 def log_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weather.log_features(_history(spark, base_dir)).select(*KEY, "precpt_log", "log_width", "n_stores_log")
+    return weather.log_features(_history(spark, base_dir, ["n_stores", "precpt"])).select(*KEY, "precpt_log", "log_width", "n_stores_log")
 
 
 LOG_FEATURES_SQL = W(
@@ -276,7 +278,7 @@ LOG_FEATURES_SQL = W(
 
 
 def ratio_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weather.ratio_features(_history(spark, base_dir)).select(*KEY, "n_stores_inv", "width_per_store")
+    return weather.ratio_features(_history(spark, base_dir, ["n_stores"])).select(*KEY, "n_stores_inv", "width_per_store")
 
 
 RATIO_FEATURES_SQL = W(
@@ -290,7 +292,7 @@ _FLAGS = ["is_cold", "is_hot", "is_rainy", "is_dry", "is_windy"]
 
 
 def threshold_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weather.threshold_flags(_history(spark, base_dir)).select(*KEY, *_FLAGS)
+    return weather.threshold_flags(_history(spark, base_dir, WEATHER_COLUMNS)).select(*KEY, *_FLAGS)
 
 
 _FLAG_SQL = """CASE WHEN avg_temperature < -1 THEN 1 ELSE 0 END AS is_cold,
@@ -317,7 +319,7 @@ _NAMED = [
 
 
 def named_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weather.named_interactions(_history(spark, base_dir)).select(*KEY, *_NAMED)
+    return weather.named_interactions(_history(spark, base_dir, [*CONTEXT_COLUMNS, "activity_flag", "holiday_flag"])).select(*KEY, *_NAMED)
 
 
 NAMED_INTERACTIONS_SQL = W(
@@ -335,7 +337,7 @@ _PAIR_NAMES = list(weather.PAIRWISE_MEASURE_NAMES)
 
 def pairwise_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = [f"{a}_x_{b}" for i, a in enumerate(_PAIR_NAMES) for b in _PAIR_NAMES[i + 1 :]]
-    return weather.pairwise_interactions(_history(spark, base_dir)).select(*KEY, *cols)
+    return weather.pairwise_interactions(_history(spark, base_dir, CONTEXT_COLUMNS)).select(*KEY, *cols)
 
 
 _PAIR_SQL = {
@@ -357,7 +359,7 @@ PAIRWISE_INTERACTIONS_SQL = W(
 
 
 def polynomial_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weather.polynomial_features(_history(spark, base_dir)).select(
+    return weather.polynomial_features(_history(spark, base_dir, ["avg_temperature", "avg_humidity"])).select(
         *KEY, "poly_t", "poly_h", "poly_t2", "poly_th", "poly_h2"
     )
 
@@ -370,7 +372,7 @@ POLYNOMIAL_FEATURES_SQL = W(
 
 
 def repair_interval(spark: SparkSession, base_dir: str) -> DataFrame:
-    return intervals.repair_interval(_history(spark, base_dir)).select(*KEY, "price_p05", "price_p95")
+    return intervals.repair_interval(_history(spark, base_dir, [])).select(*KEY, "price_p05", "price_p95")
 
 
 _REPAIRED_SQL = """SELECT product_id, dt, lo2 AS price_p05, greatest(price_p95, lo2 + 0.01::DOUBLE, 0.02::DOUBLE) AS price_p95
@@ -379,7 +381,7 @@ REPAIR_INTERVAL_SQL = W(_REPAIRED_SQL)
 
 
 def apply_calibration(spark: SparkSession, base_dir: str, shift: float = 0.05, mult: float = 0.6) -> DataFrame:
-    repaired = intervals.repair_interval(_history(spark, base_dir))
+    repaired = intervals.repair_interval(_history(spark, base_dir, []))
     return intervals.apply_calibration(repaired, shift, mult).select(*KEY, "price_p05", "price_p95")
 
 
@@ -395,7 +397,7 @@ APPLY_CALIBRATION_SQL = W(
 
 
 def price_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.price_quality_counts(_history(spark, base_dir))
+    return stats.price_quality_counts(_history(spark, base_dir, []))
 
 
 PRICE_QUALITY_COUNTS_SQL = W(
@@ -407,7 +409,7 @@ PRICE_QUALITY_COUNTS_SQL = W(
 
 
 def product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = stats.product_stats(_history(spark, base_dir))
+    out = stats.product_stats(_history(spark, base_dir, []))
     return out.select("product_id", "rows", *[f"{m}_{f}" for m in stats.BAND_MEASURES for f in ("mean", "std", "min", "max")])
 
 
@@ -421,7 +423,7 @@ PRODUCT_STATS_SQL = W(f"SELECT product_id, count(*) AS rows, {_STAT_SQL} FROM cu
 def attach_product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     from bandwise.operators.joins import attach_product_stats as attach
 
-    hist = _history(spark, base_dir)
+    hist = _history(spark, base_dir, [])
     cols = [f"{m}_{f}" for m in stats.BAND_MEASURES for f in ("mean", "std", "min", "max")]
     return attach(hist.select(*KEY), stats.product_stats(hist).drop("rows")).select(*KEY, *cols)
 
@@ -435,7 +437,7 @@ ATTACH_PRODUCT_STATS_SQL = W(
 
 
 def category_width_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.category_width_table(_history(spark, base_dir))
+    return stats.category_width_table(_history(spark, base_dir, ["third_category_id"]))
 
 
 _AFTER_FIRST_SQL = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY dt) AS rn
@@ -448,7 +450,7 @@ CATEGORY_WIDTH_TABLE_SQL = W(
 
 
 def global_medians(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.global_medians(_history(spark, base_dir))
+    return stats.global_medians(_history(spark, base_dir, []))
 
 
 GLOBAL_MEDIANS_SQL = W(
@@ -458,7 +460,7 @@ GLOBAL_MEDIANS_SQL = W(
 
 
 def mean_by_flag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.mean_by_flag(_history(spark, base_dir))
+    return stats.mean_by_flag(_history(spark, base_dir, ["activity_flag", "holiday_flag"]))
 
 
 MEAN_BY_FLAG_SQL = W(
@@ -471,7 +473,7 @@ MEAN_BY_FLAG_SQL = W(
 
 
 def daily_means(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.daily_means(_history(spark, base_dir))
+    return stats.daily_means(_history(spark, base_dir, []))
 
 
 DAILY_MEANS_SQL = W(
@@ -481,7 +483,7 @@ DAILY_MEANS_SQL = W(
 
 
 def seasonal_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.seasonal_profile(_history(spark, base_dir))
+    return stats.seasonal_profile(_history(spark, base_dir, []))
 
 
 SEASONAL_PROFILE_SQL = W(
@@ -499,7 +501,7 @@ _HIST_MEASURES = [
 
 
 def price_histogram(spark: SparkSession, base_dir: str, bins: int = 100) -> DataFrame:
-    hist = _history(spark, base_dir)
+    hist = _history(spark, base_dir, [])
     measures = [
         ("price_p05", F.col("price_p05")),
         ("price_p95", F.col("price_p95")),
@@ -536,7 +538,7 @@ _SCATTER_PAIRS_SQL = [
 
 
 def scatter_density(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
-    hist = _history(spark, base_dir)
+    hist = _history(spark, base_dir, ["n_stores", "avg_temperature"])
     pairs = [
         ("temp_price", F.col("avg_temperature"), F.col("price_p05")),
         ("stores_width", F.col("n_stores"), intervals.width("price_p05", "price_p95")),
@@ -560,12 +562,12 @@ FROM kept AS k JOIN spans AS s ON k.pair = s.pair GROUP BY 1, 2, 3
 
 
 def hierarchy_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.hierarchy_stats(_history(spark, base_dir))
+    return stats.hierarchy_stats(_history(spark, base_dir, ["n_stores", *CATEGORY_COLUMNS]))
 
 
 def category_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly median band width per third-level category and its change on the week before."""
-    return stats.category_drift(_history(spark, base_dir))
+    return stats.category_drift(_history(spark, base_dir, ["third_category_id"]))
 
 
 CATEGORY_DRIFT_SQL = W(
@@ -595,7 +597,7 @@ def describe_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Both cohorts are always listed; one without rows has a count of 0 and null statistics.
     """
-    hist = _history(spark, base_dir)
+    hist = _history(spark, base_dir, ["n_stores"])
     scoring = _scoring(spark, base_dir)
     new_rows = scoring.join(sets.distinct_keys(hist), "product_id", "left_anti")
     both = hist.select(F.lit("history").alias("cohort"), "n_stores").unionByName(
@@ -621,11 +623,11 @@ DESCRIBE_COHORTS_SQL = W(
 
 
 def approx_category_width(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.approx_category_width(_history(spark, base_dir))
+    return stats.approx_category_width(_history(spark, base_dir, ["third_category_id"]))
 
 
 def approx_band_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.approx_band_quantiles(_history(spark, base_dir))
+    return stats.approx_band_quantiles(_history(spark, base_dir, ["management_group_id"]))
 
 
 def approx_product_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -636,7 +638,7 @@ def approx_product_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def last_observation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return series.last_observation(_history(spark, base_dir))
+    return series.last_observation(_history(spark, base_dir, []))
 
 
 LAST_OBSERVATION_SQL = W(
@@ -647,7 +649,7 @@ LAST_OBSERVATION_SQL = W(
 
 def product_trace(spark: SparkSession, base_dir: str, product_id: str | None = None) -> DataFrame:
     """One product's lower bound beside its previous row's; by default the product with most rows."""
-    hist = _history(spark, base_dir)
+    hist = _history(spark, base_dir, [])
     if product_id is None:
         product_id = cleaning.most_frequent(hist, "product_id")
     return series.product_trace(hist, product_id)
@@ -661,7 +663,7 @@ PRODUCT_TRACE_SQL = W(
 
 def sort_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position of each history row in (product_id as text, dt) order, without a global window."""
-    return ranking.dense_positions(_history(spark, base_dir).select(*KEY), KEY)
+    return ranking.dense_positions(_history(spark, base_dir, []).select(*KEY), KEY)
 
 
 SORT_PANEL_SQL = W("SELECT product_id, dt, row_number() OVER (ORDER BY product_id, dt) - 1 AS position FROM current_history")
@@ -678,21 +680,21 @@ ASSIGN_ROW_IDS_SQL = "SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS
 
 
 def distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sets.distinct_keys(_history(spark, base_dir))
+    return sets.distinct_keys(_history(spark, base_dir, []))
 
 
 DISTINCT_KEYS_SQL = W("SELECT DISTINCT product_id FROM current_history")
 
 
 def common_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sets.common_products(_history(spark, base_dir), _scoring(spark, base_dir))
+    return sets.common_products(_history(spark, base_dir, []), _scoring(spark, base_dir))
 
 
 COMMON_PRODUCTS_SQL = W("SELECT product_id FROM current_history INTERSECT SELECT product_id FROM price_scoring")
 
 
 def exclusive_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sets.exclusive_products(_history(spark, base_dir), _scoring(spark, base_dir))
+    return sets.exclusive_products(_history(spark, base_dir, []), _scoring(spark, base_dir))
 
 
 EXCLUSIVE_PRODUCTS_SQL = W(
@@ -703,7 +705,7 @@ EXCLUSIVE_PRODUCTS_SQL = W(
 
 
 def product_overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sets.product_overlap_report(_history(spark, base_dir), _scoring(spark, base_dir))
+    return sets.product_overlap_report(_history(spark, base_dir, []), _scoring(spark, base_dir))
 
 
 PRODUCT_OVERLAP_REPORT_SQL = W(
@@ -719,7 +721,7 @@ PRODUCT_OVERLAP_REPORT_SQL = W(
 
 
 def flag_new_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    flagged = sets.flag_new_products(_scoring(spark, base_dir), _history(spark, base_dir))
+    flagged = sets.flag_new_products(_scoring(spark, base_dir), _history(spark, base_dir, []))
     return flagged.select("row_id", "product_id", "is_new_product")
 
 

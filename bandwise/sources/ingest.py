@@ -15,6 +15,7 @@ several deliveries, in any order or more than once, yields the same table as one
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,9 @@ from bandwise.sources.tables import PRICE_HISTORY_SCHEMA, read_path, read_table,
 HISTORY_COLUMNS = [f.name for f in PRICE_HISTORY_SCHEMA.fields]
 KEY = ["product_id", "dt"]
 ORDERING = ["ingested_at", "price_p95", "price_p05"]
-_REST = [c for c in HISTORY_COLUMNS if c not in KEY and c not in ORDERING]
+#: Calendar parts that curation computes from ``dt``.
+CALENDAR = ["dow", "day_of_month", "month"]
+_REST = [c for c in HISTORY_COLUMNS if c not in KEY + ORDERING + CALENDAR]
 
 
 def unusable_reason() -> Column:
@@ -54,16 +57,25 @@ def recompute_calendar(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(records: DataFrame) -> DataFrame:
-    """Keep the winning record per ``(product_id, dt)`` among usable records."""
-    win = F.max(F.struct(*[F.col(c) for c in ORDERING + _REST])).alias("w")
-    picked = records.groupBy(*KEY).agg(win)
-    return picked.select(*KEY, *[F.col(f"w.{c}").alias(c) for c in ORDERING + _REST]).select(*HISTORY_COLUMNS)
+def latest_per_key(records: DataFrame, context: Sequence[str] | None = None) -> DataFrame:
+    """Keep the winning record per ``(product_id, dt)`` among usable records.
 
+    ``context`` names the columns wanted beside the key, delivery time and bounds (all by
+    default). Spark can't prune fields of a maximum over structs, so leaving columns out
+    here is what keeps them out of the scan and the shuffle.
+    """
+    picked = ORDERING + [c for c in _REST if context is None or c in context]
+    latest = records.groupBy(*KEY).agg(F.max(F.struct(*picked)).alias("w"))
+    return latest.select(*[c if c in KEY else F.col(f"w.{c}").alias(c) for c in HISTORY_COLUMNS if c in KEY + picked])
+
+
+def curate(feed: DataFrame, context: Sequence[str] | None = None) -> DataFrame:
+    """Current history from feed records already bound to the history schema.
 
-def curate(feed: DataFrame) -> DataFrame:
-    """Current history from feed records already bound to the history schema."""
-    return recompute_calendar(latest_per_key(feed.where(is_usable())))
+    It has the key, bounds, delivery time, calendar parts and the columns in ``context``.
+    """
+    out = recompute_calendar(latest_per_key(feed.where(is_usable()), context))
+    return out.select(*[c for c in HISTORY_COLUMNS if c in out.columns])
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
@@ -116,12 +128,15 @@ def write_ingest(result: IngestResult, out_dir: str) -> dict[str, str]:
     return paths
 
 
-def current_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current history of ``<base_dir>/price_history.parquet``, computed lazily."""
-    return curate(read_table(spark, base_dir, "price_history"))
+def current_history(spark: SparkSession, base_dir: str, context: Sequence[str] | None = None) -> DataFrame:
+    """The current history of ``<base_dir>/price_history.parquet``, computed lazily.
+
+    Reads only the columns in ``context`` beside key, bounds and delivery time, if given.
+    """
+    return curate(read_table(spark, base_dir, "price_history"), context)
 
 
-def materialized_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def materialized_history(spark: SparkSession, base_dir: str, context: Sequence[str] | None = None) -> DataFrame:
     """The current history written once to the shared checkpoint folder.
 
     For jobs that read the history in several passes (a split, medians, per-product state,
@@ -130,7 +145,7 @@ def materialized_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from bandwise.operators.ranking import checkpointed
 
-    return checkpointed(current_history(spark, base_dir))
+    return checkpointed(current_history(spark, base_dir, context))
 
 
 def history_as_of(feed: DataFrame, as_of: str = "2024-05-09 00:00:00") -> DataFrame:
