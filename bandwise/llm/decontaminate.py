@@ -2,7 +2,9 @@
 
 Texts are reduced to templates: words that are numbers, names or units become typed
 placeholders, so a question keeps its template when only its values change. Windows of five
-template words are matched by hash. A benchmark item counts as leaked when at least 80 % of
+template words are matched by hash. A capital may mark a name, the start of a sentence or a
+title, and copies in other case lack it, so a capitalised word counts both as a name and as
+the word itself. A benchmark item counts as leaked when at least 80 % of
 its windows stand in the document in the item's own order and the values that
 fill the placeholders there can be swapped one for one with those of the item.
 """
@@ -14,6 +16,7 @@ from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,69 +73,106 @@ _WORDS = Words()
 def _word(word: str) -> tuple[int, int]:
     core = word.strip(string.punctuation.replace("%", "")) or word
     bits = any(c.isdigit() for c in core) | (core[0].isupper() and core[1:].islower()) << 1 | (core.lower() in UNITS) << 2
-    return xxhash.xxh64_intdigest(core.lower()) | 4, bits | (word[-1] in ".!?:") << 3
+    return xxhash.xxh64_intdigest(core.casefold()) | 4, bits | (word[-1] in ".!?:") << 3
 
 
-def template(words: list[str]) -> np.ndarray:
-    """Template words as 64-bit numbers: 1 number, 2 name (a capital inside a sentence), 3 unit."""
+def _value(word: str) -> str:
+    return word.strip(string.punctuation).casefold()
+
+
+def template(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template words as 64-bit numbers, 1 for a number and 3 for a unit; which may be names, and which of these stand inside a sentence."""
     if not words:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, bool)
     ids, bits = _WORDS.read(words)
     number, ends = (bits & 1) > 0, (bits & 8) > 0
-    inside = np.concatenate([[False], ~ends[:-1]])
     after_number = np.concatenate([[False], number[:-1]])
-    out = np.where((bits & 2 > 0) & inside, NAME, ids)
-    return np.where(number, NUMBER, np.where((bits & 4 > 0) & after_number, UNIT, out)).astype(np.uint64)
+    out = np.where(number, NUMBER, np.where((bits & 4 > 0) & after_number, UNIT, ids)).astype(np.uint64)
+    names = (bits & 2 > 0) & (out > UNIT)
+    return out, names, names & np.concatenate([[False], ~ends[:-1]])
 
 
 def window_hashes(words: np.ndarray) -> np.ndarray:
     """Hash of each window of five template words; a shorter text is one window."""
+    return all_window_hashes(words, np.zeros(len(words), bool), np.ones(len(words), bool))[1]
+
+
+@lru_cache(1 << 12)
+def _choices(patterns: tuple[int, ...]) -> list[tuple[int, list[int]]]:
+    """Every choice of places, as bits and as a list, that lies within one of the ``patterns`` of bits."""
+    return [(c, [k for k in range(WINDOW_WORDS) if c >> k & 1]) for c in range(1, 1 << WINDOW_WORDS) if any(p & c == c for p in patterns)]
+
+
+def all_window_hashes(words: np.ndarray, names: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the windows whose words are all ``usable``, with each word in ``names`` both as itself and as a name."""
     if not len(words):
-        return words
-    n = max(1, len(words) - WINDOW_WORDS + 1)
-    out = np.zeros(n, np.uint64)
-    for k in range(min(WINDOW_WORDS, len(words))):
-        out += (words[k : k + n] ^ (words[k : k + n] >> np.uint64(29))) * _MULTIPLIERS[k]
-    return out ^ out >> np.uint64(32)
+        return np.zeros(0, np.int64), words
+    n, size = max(1, len(words) - WINDOW_WORDS + 1), min(WINDOW_WORDS, len(words))
+    whole = usable[:n].copy()
+    for k in range(1, size):
+        whole &= usable[k : k + n]
+    start = np.flatnonzero(whole)
+    mixed = words ^ words >> np.uint64(29)
+    sums, held = np.zeros(len(start), np.uint64), np.zeros(len(start), np.uint8)
+    for k in range(size):
+        sums += mixed[start + k] * _MULTIPLIERS[k]
+        held |= names[start + k].view(np.uint8) << k
+    places, hashes, change = [start], [sums], np.uint64(NAME) - mixed
+    for chosen, ks in _choices(tuple(np.flatnonzero(np.bincount(held)).tolist())):
+        some = np.flatnonzero(held & chosen == chosen)
+        at, changed = start[some], sums[some]
+        for k in ks:
+            changed += change[at + k] * _MULTIPLIERS[k]
+        places.append(at)
+        hashes.append(changed)
+    out = np.concatenate(hashes)
+    return np.concatenate(places), out ^ out >> np.uint64(32)
 
 
 @dataclass
 class Benchmark:
-    """Items by id, and where each window hash stands in them."""
+    """Items by id, where each window hash stands in them, and filters for hashes and words that they hold."""
 
     words: dict[int, list[str]] = field(default_factory=dict)
     templates: dict[int, np.ndarray] = field(default_factory=dict)
     places: dict[int, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
     seen: np.ndarray = field(default_factory=lambda: np.zeros(1 << 22, bool))
+    known: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, bool))
 
     def add(self, item: int, text: str) -> None:
         if words := text.split():
-            self.words[item], self.templates[item] = words, template(words)
-            hashes = window_hashes(self.templates[item])
-            self.seen[hashes & np.uint64(len(self.seen) - 1)] = True
-            for at, h in enumerate(hashes.tolist()):
-                self.places[h].append((item, at))
+            plain, names, inside = template(words)
+            self.known[plain >> np.uint64(44)] = True
+            self.words[item], self.templates[item] = words, np.where(names, np.uint64(NAME), plain)
+            # Without names, with those that are sure, and with words that only may be names.
+            hashes = [window_hashes(np.where(x, np.uint64(NAME), plain)) for x in (names & False, inside, names)]
+            for at, same in enumerate(zip(*(h.tolist() for h in hashes), strict=True)):
+                for h in set(same):
+                    self.places[h].append((item, at))
+            self.seen[np.concatenate(hashes) & np.uint64(len(self.seen) - 1)] = True
 
     def leaks(self, text: str, min_share: float) -> list[tuple[int, float]]:
         """Items found in ``text`` and the share of their windows that stands there."""
         words = text.split()
-        own = template(words)
-        hashes = window_hashes(own)
+        plain, names, _ = template(words)
+        # A word that no item holds can only match as a name.
+        known = self.known[plain >> np.uint64(44)]
+        starts, hashes = all_window_hashes(np.where(names & ~known, np.uint64(NAME), plain), names & known, names | known)
         hits = np.flatnonzero(self.seen[hashes & np.uint64(len(self.seen) - 1)])
-        found: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for at, h in zip(hits.tolist(), hashes[hits].tolist(), strict=True):
+        found: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
+        for at, h in zip(starts[hits].tolist(), hashes[hits].tolist(), strict=True):
             for item, place in self.places.get(h, ()):
-                found[item][at - place].append(place)
+                found[item][at - place].add(place)
         out = []
         for item, shifts in found.items():
             windows = max(1, len(self.words[item]) - WINDOW_WORDS + 1)
             if len({p for places in shifts.values() for p in places}) >= min_share * windows:
-                share = self._consistent(item, words, own, shifts) / windows
+                share = self._consistent(item, words, shifts) / windows
                 if share >= min_share:
                     out.append((item, share))
         return out
 
-    def _consistent(self, item: int, words: list[str], own: np.ndarray, shifts: dict[int, list[int]]) -> int:
+    def _consistent(self, item: int, words: list[str], shifts: dict[int, set[int]]) -> int:
         """The most windows that one passage of the text shares with the item, without those
         whose placeholders break the one-for-one exchange of values.
 
@@ -147,7 +187,7 @@ class Benchmark:
                 continue
             votes: dict[int, dict[str, Counter]] = {NUMBER: defaultdict(Counter), NAME: defaultdict(Counter), UNIT: defaultdict(Counter)}
             slots = {(p + k, p + k + s) for p, s in places.items() for k in range(size) if self.templates[item][p + k] <= UNIT}
-            value = {x: (int(self.templates[item][x[0]]), wanted[x[0]].strip(string.punctuation), words[x[1]].strip(string.punctuation)) for x in slots}
+            value = {x: (int(self.templates[item][x[0]]), _value(wanted[x[0]]), _value(words[x[1]])) for x in slots}
             for kind, theirs, ours in value.values():
                 votes[kind][theirs][ours] += 1
             swap = {(k, t): c.most_common(1)[0][0] for k, v in votes.items() for t, c in v.items()}

@@ -88,6 +88,19 @@ def test_leaks(spark):
     assert got == {0: [5], 1: [5], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_leaks_in_other_case_and_with_names_that_begin_sentences(spark):
+    # Made-up questions; the second one's names stand only where sentences begin.
+    first = "When Alice has 12 apples and gives Bob 5 km of them then how many does Alice keep today"
+    second = "Alice has 12 apples in a bag. Bob takes 5 of them away. Alice then buys 3 more at the shop. How many are there now?"
+    renamed = second.replace("Alice", "Zoe").replace("Bob", "Yann").replace("12", "40")
+    one_for_two = second.replace("Alice", "Zoe").replace("Bob", "Zoe")
+    texts = [f(t) for t in (first, second) for f in (str.lower, str.upper, str.title)]
+    docs = spark.createDataFrame(list(enumerate([*texts, f"so it goes. {renamed}", one_for_two])), "doc int, text string")
+    items = spark.createDataFrame([(1, first), (2, second)], "item_id int, text string")
+    got = {r["row"]["doc"]: [x["item"] for x in r["leaks"]] for r in decontaminate.find_leaks(docs, "text", items, "item_id", "text").collect()}
+    assert got == {0: [1], 1: [1], 2: [1], 3: [2], 4: [2], 5: [2], 6: [2], 7: []}
+
+
 def test_languages_of_unlabelled_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     declared = F.when(F.col("doc_id") % 2 == 0, F.col("lang"))
