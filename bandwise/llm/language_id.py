@@ -2,7 +2,8 @@
 
 The language of a text follows from how likely its character sequences are in each
 language, the language its markup declares, the country suffix of its address and what its
-host publishes otherwise. Host priors are counted over all rows and smoothed towards those
+host publishes otherwise. A text whose character sequences are far rarer in every language than
+those of unseen text in that language is in none of them. Host priors are counted over all rows and smoothed towards those
 of the host's domain, and these towards the whole corpus.
 """
 
@@ -24,6 +25,9 @@ LANGUAGES = ("de", "en", "es", "fr")
 TRAINING_ROWS = 4000
 #: A text's evidence counts as that of so many independent sequences at most.
 EVIDENCE_LENGTH = 60
+#: How far a text's mean log-likelihood per sequence may lie below the usual one of its
+#: language, and what is added for short texts, divided by their number of sequences.
+MAX_DEFICIT, SHORT_DEFICIT = 4.0, 10.0
 DECLARED_RELIABILITY = 0.9
 SUFFIX_RELIABILITY = 0.8
 SUFFIX_LANGUAGES = {"de": "de", "at": "de", "uk": "en", "us": "en", "au": "en", "es": "es", "mx": "es", "ar": "es", "fr": "fr"}
@@ -34,6 +38,10 @@ _BUCKETS = 1 << 16
 _SPREAD = np.random.default_rng(5).integers(0, _BUCKETS, (3, 256), dtype=np.uint16)
 _SPREAD[:, 65:91] = _SPREAD[:, 97:123]  # A-Z count as a-z
 
+_BYTES = np.arange(256)
+_LETTERS = (_BYTES > 127) | (_BYTES > 64) & (_BYTES < 91) | (_BYTES > 96) & (_BYTES < 123)
+_WORD_BYTES = _LETTERS | (_BYTES < 33)
+
 
 def sequence_buckets(raw: np.ndarray) -> np.ndarray:
     """A hash bucket for every three bytes in a row."""
@@ -49,17 +57,50 @@ def train_text_model(rows: list[tuple[str, str]], languages: Sequence[str]) -> n
     return np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
-def text_likelihoods(texts: pa.Array, model: np.ndarray) -> list[list[float] | None]:
-    """Tempered log-likelihood of each whole text per language; None for texts under three bytes."""
+def word_sequences(raw: np.ndarray) -> np.ndarray:
+    """Marks, as 0 and 1, which three bytes in a row are letters, or a letter between blanks and letters."""
+    words = _WORD_BYTES[raw]
+    return (words[:-2] & _LETTERS[raw[1:-1]] & words[2:]).astype(np.float32)
+
+
+def usual_likelihoods(rows: list[tuple[str, str]], languages: Sequence[str]) -> np.ndarray:
+    """The median over texts of the mean log-likelihood per word sequence in their own language.
+
+    It is taken on every fifth text with a model of the others. A language without such texts
+    gets the lowest value of the rest, or minus infinity if there are none.
+    """
+    model = train_text_model([x for i, x in enumerate(rows) if i % 5], languages)
+    means: dict[str, list[float]] = {x: [] for x in languages}
+    for language, text in rows[::5]:
+        raw = np.frombuffer(text.encode(), np.uint8)
+        if len(raw) > 2 and (words := word_sequences(raw)).any():
+            means[language].append(float(words @ model[sequence_buckets(raw), languages.index(language)] / words.sum()))
+    lowest = min((float(np.median(x)) for x in means.values() if x), default=-np.inf)
+    return np.array([np.median(means[x]) if means[x] else lowest for x in languages])
+
+
+def text_likelihoods(texts: pa.Array, model: np.ndarray, usual: np.ndarray) -> list[list[float] | None]:
+    """Tempered log-likelihood of each whole text per language; None for texts in none of them.
+
+    These are texts under three bytes, those without words, and those much less likely in
+    each language than is ``usual`` there.
+    """
     raw, at = text_bytes(texts)
     out: list[list[float] | None] = []
     for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
         if b - a < 3:
             out.append(None)
             continue
-        total = np.zeros(model.shape[1])
+        total, in_words, n_words = np.zeros(model.shape[1]), np.zeros(model.shape[1]), 0
         for s in range(a, b - 2, 1 << 20):
-            total += model[sequence_buckets(raw[s : min(b, s + (1 << 20) + 2)])].sum(axis=0, dtype=np.float64)
+            part = raw[s : min(b, s + (1 << 20) + 2)]
+            found, words = model[sequence_buckets(part)], word_sequences(part)
+            total += found.sum(axis=0, dtype=np.float64)
+            in_words += words @ found
+            n_words += np.count_nonzero(words)
+        if not n_words or (in_words / n_words < usual - MAX_DEFICIT - SHORT_DEFICIT / n_words).all():
+            out.append(None)
+            continue
         total *= min(b - a - 2, EVIDENCE_LENGTH) / (b - a - 2)
         out.append((total - total.max()).tolist())
     return out
@@ -90,7 +131,8 @@ def identify_languages(
 
     ``declared`` and ``host`` are expressions over ``df``; either may be null. Returns
     ``row`` (the input row, or its columns ``keep``), ``language``, its posterior ``probability`` and ``accepted``.
-    Texts under three bytes, null ones included, have no language and aren't accepted. The
+    Texts under three bytes, null ones included, texts without words and texts in none of the
+    ``languages`` have no language and aren't accepted. The
     text model learns from at most TRAINING_ROWS rows with a declared language, spread evenly.
     """
     languages = list(languages)
@@ -98,12 +140,13 @@ def identify_languages(
     labelled = rows.where(F.col("declared").isin(*languages) & (F.length("text") > 2))
     share = int(min(1.0, 0.9 * TRAINING_ROWS / max(1, df.count())) * (1 << 30))
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share).select("declared", "text").limit(TRAINING_ROWS)
-    model = df.sparkSession.sparkContext.broadcast(train_text_model([tuple(r) for r in sample.toLocalIterator()], languages))
+    known = [tuple(r) for r in sample.toLocalIterator()]
+    model = df.sparkSession.sparkContext.broadcast((train_text_model(known, languages), usual_likelihoods(known, languages)))
 
     @F.arrow_udf("array<double>")
     def likelihoods(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(text_likelihoods(batch, model.value), pa.list_(pa.float64()))
+            yield pa.array(text_likelihoods(batch, *model.value), pa.list_(pa.float64()))
 
     seen = stored(rows.select("row", "declared", "host", likelihoods.asNondeterministic()("text").alias("likelihoods")), "languages")
 

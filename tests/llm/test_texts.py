@@ -111,6 +111,23 @@ def test_languages_of_unlabelled_documents(spark, sf001):
     assert not any(r["accepted"] for r in language_id.identify_languages(odd, "text", F.lit("en"), F.lit("x")).collect())
 
 
+def test_texts_in_no_known_language(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("text", "lang")
+    others = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心。",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "31415 92653 58979 32384 62643",
+        "$$$ %%% &&& *** ### @@@",
+        "    \n  ",
+    ]
+    both = docs.unionByName(spark.createDataFrame([(t, None) for t in others], "text string, lang string"))
+    got = language_id.identify_languages(both, "text", F.col("lang"), F.lit("x")).select("row.*", "language", "accepted").collect()
+    assert {r["text"]: (r["language"], r["accepted"]) for r in got if r["text"] in others} == dict.fromkeys(others, (None, False))
+    assert all(r["accepted"] for r in got if r["text"] not in others and len(r["text"] or "") > 2)
+
+
 def test_toxicity_gradients_and_held_out_accuracy(spark):
     rng = np.random.default_rng(0)
     net = toxicity.Network()
