@@ -4,6 +4,7 @@ A page's blocks inside its article or main element are its text, unless a menu,
 comment or the like holds them. Blocks elsewhere may be text too, on pages without such an
 element. There the token streams of a host's pages are concatenated and sorted by suffix:
 runs of tokens that stand on several distinct pages are boilerplate, and unique runs stay.
+Large hosts are sorted in groups of pages, which exchange hashes of their runs.
 Inside an article repeats don't count against a text, as copies of an article are text.
 """
 
@@ -15,6 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from bandwise.llm.common import packed, read_corpus_table, stored
 REPEATED_TOKENS = 8
 #: Pages of one host that are compared at once; larger hosts are dealt into groups by a hash.
 GROUP_PAGES = 4000
+_MULTIPLIERS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(REPEATED_TOKENS)], np.uint64)
 
 MAIN_TAGS = frozenset(["article", "main"])
 OTHER_TAGS = frozenset(["nav", "aside", "footer", "form", "menu", "dialog", "button", "select", "figure", "head"])
@@ -108,20 +111,59 @@ def repeated_tokens(tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:
     same = (rank[order][1:] == rank[order][:-1]) & (pages[order][1:] != pages[order][:-1])
     first, ends = np.unique(rank[order], return_index=True)
     on_many = np.isin(rank[order], first[np.add.reduceat(np.append(False, same).astype(int), ends) > 0]) if len(order) else order
-    covered = np.zeros(len(tokens) + REPEATED_TOKENS, np.int64)
-    starts = order[on_many] if len(order) else order
+    return _covered(order[on_many] if len(order) else order, len(tokens))
+
+
+def _covered(starts: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` tokens lie in a run that begins at one of ``starts``."""
+    covered = np.zeros(n + REPEATED_TOKENS, np.int64)
     np.add.at(covered, starts, 1)
     np.add.at(covered, starts + REPEATED_TOKENS, -1)
-    return np.cumsum(covered)[: len(tokens)] > 0
+    return np.cumsum(covered)[:n] > 0
+
+
+def run_hashes(words: list[str], pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of REPEATED_TOKENS words within one page begin, and a hash of each run's words."""
+    n = len(words) - REPEATED_TOKENS + 1
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    known = {w: xxhash.xxh64_intdigest(w) for w in set(words)}
+    hashes = np.array([known[w] for w in words], np.uint64)
+    hashes ^= hashes >> np.uint64(29)
+    starts = np.flatnonzero(pages[:n] == pages[REPEATED_TOKENS - 1 :])
+    out = np.zeros(len(starts), np.uint64)
+    for k in range(REPEATED_TOKENS):
+        out += hashes[starts + k] * _MULTIPLIERS[k]
+    return starts, (out ^ out >> np.uint64(32)).view(np.int64)
+
 
+def _words(table: pa.Table) -> list[tuple[int, int, str]]:
+    """The words outside main elements, each with the numbers of its page and block."""
+    return [(i, j, w) for i, page in enumerate(table["outside"].to_pylist()) for j, b in enumerate(page) for w in b["text"].split()]
 
-def _unique_runs(table: pa.Table) -> pa.Table:
-    """For pages of one host: the blocks outside main elements without tokens repeated on other pages."""
+
+def _group_runs(table: pa.Table) -> pa.Table:
+    """The distinct run hashes of one group of a host's pages."""
+    words = _words(table)
+    runs = np.unique(run_hashes([w for _, _, w in words], np.array([i for i, _, _ in words]))[1])
+    same = {c: pa.array([table[c][0].as_py()] * len(runs), table[c].type) for c in ("host", "group")}
+    return pa.table(same | {"run": pa.array(runs, pa.int64())})
+
+
+def _unique_runs(table: pa.Table, shared: pa.Table) -> pa.Table:
+    """For a group of one host's pages: the blocks outside main elements without tokens repeated on other pages.
+
+    ``shared`` has the hashes of runs that other groups of the host hold too.
+    """
     keys, blocks = table["key"].to_pylist(), table["outside"].to_pylist()
     numbers: dict[str, int] = {}
-    words = [(i, j, w) for i, page in enumerate(blocks) for j, b in enumerate(page) for w in b["text"].split()]
+    words = _words(table)
     tokens = np.array([numbers.setdefault(w, len(numbers)) for _, _, w in words], np.int64)
-    repeated = repeated_tokens(tokens, np.array([i for i, _, _ in words])) if words else []
+    pages = np.array([i for i, _, _ in words])
+    repeated = repeated_tokens(tokens, pages) if words else np.zeros(0, bool)
+    if shared.num_rows:
+        starts, runs = run_hashes([w for _, _, w in words], pages)
+        repeated |= _covered(starts[np.isin(runs, shared["run"].to_numpy())], len(words))
     kept: list[dict[int, list[str]]] = [{} for _ in keys]
     for (i, j, w), gone in zip(words, repeated, strict=True):
         if not gone and not blocks[i][j]["other"]:
@@ -153,11 +195,15 @@ def extract_text(df: DataFrame, html_col: str, host: Column, keep: Sequence[str]
     pages = stored(pages.select("row", "host", "key", "b.*"), "page-blocks")
     sizes = pages.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
     dealt = pages.select("host", "key", "outside").join(sizes, "host").withColumn("group", F.pmod(F.xxhash64("key"), "groups"))
-    runs = dealt.groupBy("host", "group").applyInArrow(_unique_runs, "key long, runs array<string>")
-    # Runs outside count only where the page has no main element.
-    runs = runs.join(pages.where(F.size("main") == 0).select("key"), "key", "left_semi")
-    whole = pages.select("row", "key", "main").join(runs, "key", "left")
-    return whole.select("row", F.array_join(F.when(F.size("main") > 0, F.col("main")).otherwise(F.coalesce("runs", F.array())), "\n\n").alias("text"))
+    in_groups = dealt.where("groups > 1").groupBy("host", "group").applyInArrow(_group_runs, "host string, group long, run long")
+    shared = in_groups.groupBy("host", "run").agg(F.collect_list("group").alias("held_by")).where(F.size("held_by") > 1)
+    shared = shared.select("host", F.explode("held_by").alias("group"), "run")
+    runs = dealt.groupBy("host", "group").cogroup(shared.groupBy("host", "group")).applyInArrow(_unique_runs, "key long, runs array<string>")
+    # Runs outside count only where the page has no main element; only such pages are shuffled for them.
+    has_main = F.size("main") > 0
+    others = pages.where(~has_main).select("row", "key").join(runs, "key", "left")
+    others = others.select("row", F.array_join(F.coalesce("runs", F.array()), "\n\n").alias("text"))
+    return pages.where(has_main).select("row", F.array_join("main", "\n\n").alias("text")).unionAll(others)
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

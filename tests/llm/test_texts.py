@@ -50,6 +50,15 @@ def test_pages(spark):
     assert got == {1: "A & B\n\none two three\n\nlast", 2: "", 3: "", 4: "own text", 5: "other text"}
 
 
+def test_pages_of_a_large_host_are_compared_across_groups(spark, monkeypatch):
+    pages = [(i, f"<p>pair {i // 2} has these nine words on two pages</p><p>{i} is the own text") for i in range(12)]
+    df = spark.createDataFrame(pages, "key int, html string")
+    for size in (html_text.GROUP_PAGES, 3, 1):
+        monkeypatch.setattr(html_text, "GROUP_PAGES", size)
+        got = {r["row"]["key"]: r["text"] for r in html_text.extract_text(df, "html", F.lit("host")).collect()}
+        assert got == {i: f"{i} is the own text" for i in range(12)}
+
+
 def test_repeated_tokens():
     rng, run = np.random.default_rng(0), html_text.REPEATED_TOKENS
     for _ in range(30):
