@@ -1,8 +1,8 @@
 """Exact deduplication by sorting contents.
 
-Texts are range-partitioned on their normalised content by sampled splitters and sorted
-externally, so equal texts end up side by side in one partition, where neighbours are
-compared in full. A text that fills more than one thousandth of all rows would overload
+Texts are range-partitioned by sampled splitters on the first bytes of their normalised content
+and its hash, and sorted externally, so equal texts end up side by side in one partition, where
+neighbours are compared in full. The splitters' sample thus doesn't grow with the texts. A text that fills more than one thousandth of all rows would overload
 its range; such texts (at most a thousand) are found by a count first and resolved with
 map-side aggregation instead. Only DataFrame functions are used.
 """
@@ -16,6 +16,8 @@ from bandwise.llm.common import ascii_lower, packed, read_corpus_table
 
 #: A text is hot when it fills more than one in so many rows; so there are fewer hot texts than this.
 HOT_SHARE = 1000
+#: Characters of the content that the splitters see.
+PREFIX = 16
 #: Rows of a hot text are dealt over so many groups by their identifier.
 SALTS = 256
 
@@ -44,8 +46,10 @@ def content_groups(df: DataFrame, id_col: str, text_col: str, keep: str = "small
     content = ascii_lower(F.col("text")).alias("content")
     digest = F.coalesce(F.sha2(content, 256), F.lit("")).alias("text_sha256")  # declared non-null, so joins need no filter on it
 
-    cold = rows.join(hot, "coarse", "left_anti").select("row", "id", content).repartitionByRange("content")
-    same = Window.partitionBy("content")
+    place = [F.substring(ascii_lower(F.col("text")), 1, PREFIX).alias("prefix"), F.xxhash64(ascii_lower(F.col("text"))).alias("hash")]
+    cold = rows.join(hot, "coarse", "left_anti").select("row", "id", *place).repartitionByRange("prefix", "hash")
+    cold = cold.withColumn("content", ascii_lower(F.coalesce(F.col(f"row.`{text_col}`").cast("string"), F.lit(""))))
+    same = Window.partitionBy("prefix", "hash", "content")
     cold = cold.select(
         "row",
         "id",

@@ -31,6 +31,8 @@ MAX_DEFICIT, SHORT_DEFICIT = 4.0, 10.0
 DECLARED_RELIABILITY = 0.9
 SUFFIX_RELIABILITY = 0.8
 SUFFIX_LANGUAGES = {"de": "de", "at": "de", "uk": "en", "us": "en", "au": "en", "es": "es", "mx": "es", "ar": "es", "fr": "fr"}
+#: The priors of at most so many hosts are sent to every task; those of more are joined by a shuffle.
+BROADCAST_HOSTS = 200_000
 #: Pseudo-rows that a host's counts are smoothed with, taken from the next level up.
 SMOOTHING_ROWS = 10.0
 
@@ -165,6 +167,8 @@ def identify_languages(
     sums = F.array(*[F.sum(F.col("host_counts")[i]) for i in range(len(languages))])
     by_domain = by_host.groupBy("domain").agg(sums.alias("domain_counts"))
     priors = by_host.join(by_domain, "domain").select("host", smoothed(F.col("host_counts"), smoothed(F.col("domain_counts"), overall)).alias("prior"))
+    if by_host.limit(BROADCAST_HOSTS + 1).count() <= BROADCAST_HOSTS:
+        priors = F.broadcast(priors)
 
     suffix_map = F.create_map(*[F.lit(x) for kv in SUFFIX_LANGUAGES.items() for x in kv])
     suffix = suffix_map[F.regexp_extract("host", r"\.([a-z]+)$", 1)]
