@@ -32,6 +32,8 @@ SIDE = (LENGTH - GRAM) // 2
 SHARD_SUFFIXES = 1 << 18
 #: Bytes that one round of the merge may cover; all divide LENGTH.
 WIDTHS = (5, 4, 2)
+#: Bytes of text that give one bucket, about; a bucket is resolved in one task.
+BUCKET_BYTES = 32 << 20
 #: Bytes of text whose hashes are computed at once.
 SLICE_BYTES = 4 << 20
 
@@ -52,6 +54,10 @@ def _sliding(pick: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
     return pick(x[:n], x[width - size : width - size + n])
 
 
+def _mixed(h: np.ndarray) -> np.ndarray:
+    return (h ^ h >> np.uint64(32)) * _FACTORS[7]
+
+
 def smallest_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every string of LENGTH bytes the smallest hash of the GRAM-byte substrings in it; for
     every run of strings with one such hash the place of its substring; and the places where
@@ -60,8 +66,7 @@ def smallest_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     while size < GRAM:
         h = h[:-size] * _FACTORS[step] + h[size:]
         size, step = 2 * size, step + 1
-    h ^= h >> np.uint64(32)
-    h *= _FACTORS[7]
+    h = _mixed(h)
     width = LENGTH - GRAM + 1
     least = _sliding(np.minimum, h, width)
     padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
@@ -70,6 +75,17 @@ def smallest_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return least, chosen[np.append(True, ~same)], chosen[1:][same]
 
 
+def _with_hashes(table: pa.Table) -> pa.Table:
+    """Received stretches with their smallest hash, which is only sent for periodic ones."""
+    data = table["bytes"].combine_chunks()
+    raw, at = np.frombuffer(data.buffers()[2], np.uint8), np.frombuffer(data.buffers()[1], np.int64)[data.offset :][: len(data)]
+    h, step = _BYTE_HASHES[raw[(at + table["gram"].to_numpy())[:, None] + np.arange(GRAM)]], 0
+    while h.shape[1] > 1:
+        h, step = h[:, ::2] * _FACTORS[step] + h[:, 1::2], step + 1
+    h = _mixed(h[:, 0]) >> np.uint64(32)
+    return table.set_column(0, "hash", pa.array(np.where(table["periodic"].to_numpy(), table["hash"].to_numpy(), h).astype(np.uint32)))
+
+
 def stretches(texts: pa.Array, ids: np.ndarray, versions: np.ndarray) -> Iterator[pa.Table]:
     """Stretches of strings with one smallest hash, for texts taken a few megabytes at a time."""
     raw, at = text_bytes(texts)
@@ -255,6 +271,7 @@ def _sent(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
             first, copies = settle_copies(table)
             bucket = (first["hash"].to_numpy() % np.uint32(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
+            first = first.set_column(0, "hash", pa.array(np.where(first["periodic"].to_numpy(), first["hash"].to_numpy(), 0).astype(np.uint32)))
             first, bucket = first.take(pa.array(order)), bucket[order]
             starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
             rows = [(int(bucket[a]), _written(first[a:b])) for a, b in zip(starts, np.append(starts[1:], len(bucket)), strict=True)] if len(bucket) else []
@@ -276,7 +293,7 @@ def _written(table: pa.Table) -> bytes:
 def _received(table: pa.Table) -> pa.Table:
     read = lambda name: [pa.ipc.open_stream(b.as_py()).read_all() for b in table[name] if b.is_valid]
     found, spans = read("stretches"), read("spans")
-    return pa.concat_tables([*([resolve_bucket(pa.concat_tables(found))] if found else []), *spans])
+    return pa.concat_tables([*([resolve_bucket(pa.concat_tables([_with_hashes(f) for f in found]))] if found else []), *spans])
 
 
 def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
@@ -302,7 +319,8 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, keep: Sequence[str
     spark = df.sparkSession
     identity = F.coalesce(df[f"`{id_col}`"].cast("long"), F.lit((1 << 63) - 1))
     rows = packed(df, text_col, keep, id=identity).withColumn("version", F.hash("text"))
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     sent = rows.select("id", "version", "text").mapInArrow(lambda b: _sent(b, buckets), "bucket int, stretches binary, spans binary")
     spans = sent.groupBy("bucket").applyInArrow(_received, _SPAN)
     spans = spans.groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
