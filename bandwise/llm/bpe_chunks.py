@@ -4,13 +4,17 @@ Long corpora repeat themselves. A rolling hash over the bytes before each word c
 into chunks, so shared passages give the same chunks wherever they stand. Each task encodes
 a chunk once and keeps its ids in a bounded cache. Where two chunks meet, the words around
 the join are encoded together; if that differs from what the chunks say, both are encoded
-again as one, until it agrees.
+again as one, until it agrees. A new chunk is put together from its words where the tokenizer
+never joins words across a space, so each word is encoded once, too.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
+import struct
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -29,6 +33,9 @@ CACHE_BYTES = 64 << 20
 
 _GEAR = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ np.uint64(0xD6E8FEB86659FD93)
 
+#: Before each space that a visible ASCII character follows.
+_WORD_CUT = re.compile(rb"(?= [!-~])")
+
 
 def cut_points(raw: np.ndarray) -> np.ndarray:
     """Offsets of the spaces that start a new chunk: a hash of the four bytes before decides.
@@ -44,6 +51,28 @@ def cut_points(raw: np.ndarray) -> np.ndarray:
     return spaces[(h >> np.uint64(40)) % np.uint64(CHUNK_WORDS) == 0]
 
 
+def token_bytes(tokenizer) -> list[bytes]:
+    """The bytes that each token of a byte-level vocabulary stands for.
+
+    Such a vocabulary writes visible Latin-1 characters as themselves, and all other bytes, in order, as the characters from 256 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+    table = [b""] * tokenizer.get_vocab_size()
+    for token, i in tokenizer.get_vocab().items():
+        table[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
+    return table
+
+
+def encodes_by_word(tokenizer) -> bool:
+    """Whether the tokenizer splits texts before each space that a visible character follows."""
+    settings = json.loads(tokenizer.to_str())
+    split = settings["pre_tokenizer"] or {}
+    plain = not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in settings["added_tokens"])
+    return split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not settings["normalizer"] and plain
+
+
 class Coded(NamedTuple):
     ids: bytes
     decoded: bytes
@@ -58,6 +87,11 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokens = token_bytes(self.tokenizer)
+        self.by_word = encodes_by_word(self.tokenizer)
+        self.words: dict[bytes, bytes] = {}
+        #: What words decode to, where that isn't the word itself.
+        self.changed: dict[bytes, bytes] = {}
         self.chunks: dict[bytes, Coded] = {}
         self.joins: dict[bytes, bytes] = {}
         self.held = 0
@@ -65,11 +99,32 @@ class ChunkEncoder:
     def _encode(self, pieces: list[bytes]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
 
+    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+        """Words with their ids. Those that begin with a cut are encoded as one text, as they can't join."""
+        spaced = [w for w in words if self.by_word and _WORD_CUT.match(w)]
+        others = [w for w in words if not (self.by_word and _WORD_CUT.match(w))]
+        yield from zip(others, self._encode(others), strict=True)
+        for at in range(0, len(spaced), 4096):
+            part = spaced[at : at + 4096]
+            (ids,) = self._encode([b"".join(part)])
+            ends = np.cumsum([len(self.tokens[i]) for i in ids])
+            stops = np.searchsorted(ends, np.cumsum([len(w) for w in part])) + 1
+            yield from ((w, ids[a:b]) for w, a, b in zip(part, [0, *stops[:-1].tolist()], stops.tolist(), strict=True))
+
     def _code(self, pieces: list[bytes]) -> list[Coded]:
-        ids = self._encode(pieces)
-        decoded = [d.encode() for d in self.tokenizer.decode_batch(ids, skip_special_tokens=False)]
-        # A text that comes back as it was shares the memory of its chunk.
-        return [Coded(_packed(i), p if d == p else d) for p, i, d in zip(pieces, ids, decoded, strict=True)]
+        cut = [_WORD_CUT.split(p) if self.by_word else [p] for p in pieces]
+        new = list({w for words in cut for w in words if w not in self.words})
+        for word, ids in self._encode_words(new):
+            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+            self.held += len(word) + 4 * len(ids) + 180
+            if (decoded := b"".join([self.tokens[i] for i in ids])) != word:
+                self.changed[word] = decoded
+        out = []
+        for piece, words in zip(pieces, cut, strict=True):
+            # A text that comes back as it was shares the memory of its chunk.
+            decoded = b"".join([self.changed.get(w, w) for w in words]) if self.changed else piece
+            out.append(Coded(b"".join([self.words[w] for w in words]), decoded))
+        return out
 
     @staticmethod
     def _around(left: bytes, right: bytes) -> bytes:
@@ -84,7 +139,7 @@ class ChunkEncoder:
     def code(self, texts: list[bytes]) -> list[Coded]:
         """Ids of each text as little-endian unsigned 32-bit integers, and what they decode to."""
         if self.held > CACHE_BYTES:
-            self.chunks, self.joins, self.held = {}, {}, 0
+            self.words, self.changed, self.chunks, self.joins, self.held = {}, {}, {}, {}, 0
         cut = []
         for t in texts:
             at = [0, *cut_points(np.frombuffer(t, np.uint8)).tolist(), len(t)] if len(t) > 5 else [0, len(t)]

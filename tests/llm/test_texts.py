@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from bandwise.llm import bpe_chunks, chat_format, decontaminate, html_text, language_id, toxicity, url_filter
 
-ODD = ["", None, " ", "a", "word " * 3000, "é ü  \n\n x <|endoftext|> y", "日本語" * 400, "It's 12,5 km!?  \t", "x" * 5000, "\x00 null \r\n"]
+ODD = ["", None, " ", "a", "word " * 3000, "é ü  \n\n x <|endoftext|> y", "日本語" * 400, "It's 12,5 km!?  \t", "x" * 5000, "\x00 null \r\n", "a ", " \u00a0b", "  c", " d\n e  f \u00a0 g"]
 
 
 def test_encoding_equals_the_library(spark):
