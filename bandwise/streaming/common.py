@@ -21,10 +21,11 @@ def stream_glob(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}[.]parquet"
 
 
-def write_batch_part(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write one micro-batch's rows under ``root/batch_id=<id>``, replacing a replay's output."""
+def write_batch_part(df: DataFrame, root: str, batch_id: int, by: str | None = None) -> str:
+    """Write one micro-batch's rows under ``root/batch_id=<id>``, in a folder per value of ``by`` if given, replacing a replay's output."""
     path = f"{root}/batch_id={batch_id}"
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(by) if by else writer).parquet(path)
     return path
 
 

@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bandwise.plans import grading, history_jobs
@@ -57,6 +58,29 @@ def test_leaderboard_restart(spark):
     assert_frames_match(got, duck(grading.TEAM_LEADERBOARD_SQL, base))
 
 
+def test_no_board_shows_part_of_a_submission(spark):
+    """A submission delivered in two runs is absent until a later one has arrived, then graded in full."""
+    base = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-")
+    feed, state = f"{work}/feed", f"{work}/state"
+    subs = spark.read.parquet(f"{base}/band_submissions.parquet")
+    first, second, third = [r.submission_id for r in subs.groupBy("submission_id").agg(F.min("submitted_at").alias("t")).orderBy("t").take(3)]
+    half = F.col("row_id") % 2 == 0
+    runs = [(F.col("submission_id") == first) | (F.col("submission_id") == second) & half, (F.col("submission_id") == second) & ~half, F.col("submission_id") == third]
+    graded = []
+    for rows in runs:
+        subs.where(rows).coalesce(1).write.mode("append").parquet(feed)
+        leaderboard.start_leaderboard(spark, feed, base, state, ended=False)
+        parts = leaderboard.committed_parts(spark, f"{state}/scores")
+        graded.append({r.submission_id: r.iou for r in spark.read.parquet(parts[-1]).collect()})
+    scoring, truth = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("price_scoring", "scoring_truth"))
+    want = {r.submission_id: r.iou for r in grading.score_submissions(subs.where(F.col("submission_id").isin(first, second)), scoring, truth).collect()}
+    assert [set(g) for g in graded] == [{first}, {first}, {first, second}]
+    assert graded[-1] == pytest.approx(want)
+    leaderboard.start_leaderboard(spark, feed, base, state)
+    assert leaderboard.read_leaderboard(spark, state).agg(F.sum("submissions")).first()[0] == 3
+
+
 def test_many_batches_with_restart(spark):
     """Batch 10 comes after batch 9, not after batch 1, in both kinds of state."""
     base = data_dir("sf0.001")
