@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from bandwise.plans import category_jobs as cat
-from bandwise.plans import grading, horizon_jobs
+from bandwise.plans import grading, horizon_jobs, repair_jobs
 from bandwise.plans import walk_forward as wf
 from bandwise.sources import ingest as ing
 from bandwise.sources.tables import read_table
@@ -18,6 +18,8 @@ CASES = [
     (cat.cold_start_bands, cat.COLD_START_BANDS_SQL),
     (cat.product_category_history, cat.PRODUCT_CATEGORY_HISTORY_SQL),
     (cat.input_drift, cat.INPUT_DRIFT_SQL),
+    (repair_jobs.repair_unit_errors, repair_jobs.REPAIR_UNIT_ERRORS_SQL),
+    (repair_jobs.consensus_forecast, repair_jobs.CONSENSUS_FORECAST_SQL),
 ]
 
 
@@ -38,6 +40,14 @@ def test_jobs_on_empty_tables(spark, odd):
     assert [r.rows for r in wf.walk_forward(feed.limit(0), ing.curate(feed.limit(0))).collect()] == [0] * 5
 
 
+def test_corrected_history_changes_only_unit_errors(spark, odd, tmp_path):
+    errors = repair_jobs.repair_unit_errors(spark, odd, str(tmp_path / "fixed"))
+    before, after = ing.current_history(spark, odd), ing.read_current(spark, str(tmp_path / "fixed"))
+    assert errors.count() > 0 and after.count() == before.count()
+    changed = after.exceptAll(before).select("product_id", "dt", "price_p05", "price_p95")
+    assert sorted(map(tuple, changed.collect())) == sorted(map(tuple, errors.select("product_id", "dt", "fixed_p05", "fixed_p95").collect()))
+
+
 def _row_iou(lo, hi, plo, phi):
     lo, hi, plo, phi = lo - 1e-6, hi + 1e-6, plo - 1e-6, phi + 1e-6
     inter = np.maximum(0, np.minimum(hi, phi) - np.maximum(lo, plo))
