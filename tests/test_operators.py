@@ -166,6 +166,14 @@ def test_clusters_are_fixed_points(spark):
     assert _nearest_own_mean(rows[aj.ROW_CLUSTER_FEATURES].to_numpy(), rows.product_cluster.to_numpy()) == 1.0
 
 
+def test_unsettled_clusters_are_reported(spark):
+    from bandwise.operators.clustering import kmeans_labels
+
+    df = spark.range(500).selectExpr("CAST(id * id % 97 AS DOUBLE) AS x")
+    with pytest.warns(UserWarning, match="didn't converge"):
+        kmeans_labels(df, ["x"], max_iter=1)
+
+
 def test_quantile_boost_offset_starts_from_the_offset(spark):
     from bandwise.operators.boosting import fit_quantile_boost
 
