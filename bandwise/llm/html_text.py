@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -30,7 +31,10 @@ _MULTIPLIERS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(
 
 MAIN_TAGS = frozenset(["article", "main"])
 OTHER_TAGS = frozenset(["nav", "aside", "footer", "form", "menu", "dialog", "button", "select", "figure", "head"])
-BOX_TAGS = frozenset(["div", "section", "header", "ul", "ol", "table", "body"]) | MAIN_TAGS | OTHER_TAGS
+#: Elements that hold nothing, so they have no end.
+EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end without an end tag where one of these begins; a paragraph ends at any block.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 INLINE_TAGS = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time u var wbr br img".split())
 OTHER_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|"
@@ -38,7 +42,9 @@ OTHER_NAMES = re.compile(
 )
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<[!?/][^>]*+>?",
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
+    # A quote that is never closed doesn't count, and the tag ends at the next bracket.
+    r"|<(?P<broken_end>/?)(?P<broken>[a-z][a-z0-9:-]*)(?P<rest>[^>]*+)>?|<[!?/][^>]*+>?",
     re.I | re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -57,8 +63,14 @@ def page_blocks(source: str) -> tuple[list[str], list[tuple[str, bool]]]:
     main: list[str] = []
     outside: list[tuple[str, bool]] = []
     boxes: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, in main, ruled out
+    opened: Counter[str] = Counter()  # boxes by tag
     pieces: list[str] = []
 
+    def leave() -> str:
+        tag = boxes.pop()[0]
+        opened[tag] -= 1
+        return tag
+
     def finish() -> None:
         if text := " ".join(html.unescape("".join(pieces)).split()):
             _, in_main, other = boxes[-1]
@@ -72,19 +84,22 @@ def page_blocks(source: str) -> tuple[list[str], list[tuple[str, bool]]]:
     for m in _MARKUP.finditer(source):
         pieces.append(source[at : m.start()])
         at = m.end()
-        tag = (m["tag"] or "").lower()
+        tag = (m["tag"] or m["broken"] or "").lower()
         if not tag or tag in INLINE_TAGS:
             if tag == "br":
                 pieces.append(" ")
             continue
         finish()
-        if tag not in BOX_TAGS:
+        if tag in EMPTY_TAGS:
             continue
-        if not m["end"]:
+        if not (m["end"] or m["broken_end"]):
+            while boxes[-1][0] == "p" or tag in ENDED_BY.get(boxes[-1][0], ()):
+                leave()
+            opened[tag] += 1
             _, in_main, other = boxes[-1]
-            boxes.append((tag, in_main or tag in MAIN_TAGS, other or _is_other(tag, m["attributes"], in_main)))
-        elif any(b[0] == tag for b in boxes):
-            while boxes.pop()[0] != tag:
+            boxes.append((tag, in_main or tag in MAIN_TAGS, other or _is_other(tag, m["attributes"] or m["rest"] or "", in_main)))
+        elif opened[tag]:
+            while leave() != tag:
                 pass
     pieces.append(source[at:])
     finish()

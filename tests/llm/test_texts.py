@@ -50,6 +50,18 @@ def test_pages(spark):
     assert got == {1: "A & B\n\none two three\n\nlast", 2: "", 3: "", 4: "own text", 5: "other text"}
 
 
+def test_names_count_on_every_block_and_broken_tags_leave_no_markup():
+    import time
+
+    inside = "<ul><li>one<li class='ad'>buy<li>two</ul><p class=comment>no<p>three<blockquote class='comments'><p>no</p></blockquote><table><tr><td class=promo>no<td>four</table>"
+    assert html_text.page_blocks(f"<article>{inside}</article>")[0] == ["one", "two", "three", "four"]
+    assert html_text.page_blocks('<article><p title="x>hello<p>you</article>')[0] == ["hello", "you"]
+    for broken in ('<p a="', "<p a='>x", '<p title="x>y', "<p>", "<li class='ad'>", '"<p ', "<div></p>"):
+        start = time.perf_counter()
+        html_text.page_blocks(broken * (1_000_000 // len(broken)) + '"')
+        assert time.perf_counter() - start < 10
+
+
 def test_pages_of_a_large_host_are_compared_across_groups(spark, monkeypatch):
     pages = [(i, f"<p>pair {i // 2} has these nine words on two pages</p><p>{i} is the own text") for i in range(12)]
     df = spark.createDataFrame(pages, "key int, html string")
