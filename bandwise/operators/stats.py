@@ -158,7 +158,12 @@ def histogram(df: DataFrame, measures: list[tuple[str, Column]], bins: int = 100
 def scatter_density(df: DataFrame, pairs: list[tuple[str, Column, Column]], bins: int = 20) -> DataFrame:
     """Binned joint counts of (x, y) pairs; each pair's axes span its own kept values."""
     structs = [F.struct(F.lit(n).alias("pair"), x.alias("x"), y.alias("y")) for n, x, y in pairs]
-    stacked = df.select(F.inline(F.array(*structs))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return joint_counts(df.select(F.inline(F.array(*structs))), [], bins)
+
+
+def joint_counts(points: DataFrame, segments: list[str], bins: int = 20) -> DataFrame:
+    """Binned counts of points (``pair``, ``x``, ``y``), split by ``segments``; all points of a pair share its bins."""
+    stacked = points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     spans = stacked.groupBy("pair").agg(
         F.min("x").alias("_xmn"), F.max("x").alias("_xmx"), F.min("y").alias("_ymn"), F.max("y").alias("_ymx")
     )
@@ -167,10 +172,11 @@ def scatter_density(df: DataFrame, pairs: list[tuple[str, Column, Column]], bins
     spans = spans.select("pair", xlo.alias("_xlo"), xhi.alias("_xhi"), ylo.alias("_ylo"), yhi.alias("_yhi"))
     binned = stacked.join(F.broadcast(spans), "pair").select(
         "pair",
+        *segments,
         _bin_index(F.col("x"), F.col("_xlo"), F.col("_xhi"), bins).alias("x_bin"),
         _bin_index(F.col("y"), F.col("_ylo"), F.col("_yhi"), bins).alias("y_bin"),
     )
-    return binned.groupBy("pair", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("rows"))
+    return binned.groupBy("pair", *segments, "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def describe_values(df: DataFrame, value: str, key: str) -> DataFrame:

@@ -18,7 +18,8 @@ from bandwise.operators.cleaning import filter_valid_interval
 from bandwise.operators.isolation import fit_isolation_forest, flag_isolated
 from bandwise.operators.joins import attach_product_stats, sized_broadcast
 from bandwise.operators.ranking import checkpointed
-from bandwise.operators.stats import HIERARCHY_LEVELS, hierarchy_stats, product_stats
+from bandwise.operators.stats import HIERARCHY_LEVELS, hierarchy_stats, joint_counts, product_stats
+from bandwise.session import work_dir
 from bandwise.sources import ingest as ing
 from bandwise.sources.tables import CONTEXT_COLUMNS
 
@@ -325,6 +326,50 @@ def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def euclidean_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean Euclidean silhouette of the product clustering, products weighted by their row counts.
+
+    Null when there are fewer than two clusters. See ``clustering.euclidean_silhouette`` for its accuracy.
+    """
+    frame = checkpointed(product_cluster_frame(_history(spark, base_dir, [])))
+    value = F.lit(clustering.euclidean_silhouette(frame, PRODUCT_CLUSTER_FEATURES, "cluster_id", "rows")).cast("double")
+    counts = frame.agg(F.count(F.lit(1)).alias("products"), F.count_distinct("cluster_id").alias("clusters"))
+    return counts.select(F.round(value, 3).alias("silhouette"), "products", "clusters")
+
+
+# ---------------------------------------------------------------- where anomalies and clusters lie
+
+WEATHER_ANOMALY_INPUTS = ["n_stores", "precpt", "avg_temperature", "avg_humidity", "avg_wind_level", "width"]
+BAND_ANOMALY_INPUTS = ["price_p05", "price_p95", "n_stores", "avg_temperature", "avg_humidity"]
+
+
+def segment_scatter(spark: SparkSession, base_dir: str, out_path: str | None = None, bins: int = 20, seed: int = 42) -> DataFrame:
+    """Binned counts of four scatter plots, split by anomaly label or by cluster.
+
+    The history rows with both anomaly labels are written as Parquet to ``out_path``: ``anomaly``
+    is -1 for the 1 % most isolated by weather, coverage and width, else 1; ``is_anomaly`` is 1
+    for the 1 % most isolated by bounds, coverage, temperature and humidity, else 0.
+    """
+    history = ing.materialized_history(spark, base_dir, CONTEXT_COLUMNS)
+    labelled = history.withColumn("width", F.col("price_p95") - F.col("price_p05"))
+    for inputs, flag in ((WEATHER_ANOMALY_INPUTS, "_isolated"), (BAND_ANOMALY_INPUTS, "is_anomaly")):
+        forest = fit_isolation_forest(labelled, inputs, KEY, seed=seed)
+        labelled = flag_isolated(labelled, forest, 0.01, score_col=f"_score{flag}", flag_col=flag)
+    labelled = labelled.withColumn("anomaly", F.when(F.col("_isolated") == 1, -1).otherwise(1))
+    path = out_path or f"{work_dir(spark, 'segment_scatter')}/labelled_history"
+    labelled.select(*history.columns, "anomaly", "is_anomaly").write.mode("overwrite").parquet(path)
+
+    def points(df: DataFrame, *plots: tuple[str, str, str, str]) -> DataFrame:
+        return df.select(F.inline(F.array(*[F.struct(F.lit(p).alias("pair"), F.col(s).cast("int").alias("segment"), F.col(x).alias("x"), F.col(y).alias("y")) for p, x, y, s in plots])))
+
+    rows = points(spark.read.parquet(path), ("temp_anomaly", "avg_temperature", "price_p05", "anomaly"), ("band_anomaly", "price_p05", "price_p95", "is_anomaly"))
+    means = product_stats(history).select("product_id", "price_p05_mean", "price_p95_mean")
+    products = means.join(product_cluster_frame(history).select("product_id", "cluster_id"), "product_id")
+    rows = rows.unionByName(points(products, ("product_cluster", "price_p05_mean", "price_p95_mean", "cluster_id")))
+    rows = rows.unionByName(points(row_cluster_frame(history), ("row_cluster", "price_p05", "price_p95", "product_cluster")))
+    return joint_counts(rows, ["segment"], bins).withColumnRenamed("pair", "plot")
+
+
 # ---------------------------------------------------------------- feature importance
 
 

@@ -224,7 +224,7 @@ def new_product_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_GRADED_SQL = """
+ROW_SCORES_SQL = """
 subs AS (SELECT submission_id, round_id, team, submitted_at, row_id,
                 CASE WHEN isnan(price_p05) THEN NULL ELSE price_p05 END AS price_p05,
                 CASE WHEN isnan(price_p95) THEN NULL ELSE price_p95 END AS price_p95 FROM band_submissions),
@@ -248,7 +248,7 @@ rowscore AS (
   FROM expected AS e LEFT JOIN given AS gv ON gv.submission_id = e.submission_id AND gv.row_id = e.row_id)"""
 
 SCORE_SUBMISSIONS_SQL = f"""
-WITH {_GRADED_SQL},
+WITH {ROW_SCORES_SQL},
 stray AS (SELECT g.submission_id, count(*) AS stray_rows FROM given AS g JOIN heads AS h USING (submission_id)
           LEFT JOIN price_scoring AS s ON s.row_id = g.row_id AND s.round_id = h.round_id
           WHERE s.row_id IS NULL GROUP BY g.submission_id),
@@ -270,7 +270,7 @@ SELECT round_id, team, CAST(rank() OVER (PARTITION BY round_id ORDER BY best_iou
 """
 
 INTERVAL_IOU_SQL = f"""
-WITH {_GRADED_SQL}
+WITH {ROW_SCORES_SQL}
 SELECT g.submission_id, g.row_id,
        greatest(0.0, least(t.price_p95 + 1e-6, g.sp95 + 1e-6) - greatest(t.price_p05 - 1e-6, g.sp05 - 1e-6))
        / greatest((t.price_p95 + 1e-6 - (t.price_p05 - 1e-6)) + (g.sp95 + 1e-6 - (g.sp05 - 1e-6))
@@ -280,13 +280,13 @@ WHERE g.times = 1 AND g.sp05 IS NOT NULL AND g.sp95 IS NOT NULL
 """
 
 FORECAST_ERROR_BY_HORIZON_SQL = f"""
-WITH {_GRADED_SQL}
+WITH {ROW_SCORES_SQL}
 SELECT submission_id, CAST(dt - DATE '{HISTORY_END}' AS INTEGER) AS horizon, count(*) AS graded_rows, avg(score) AS iou
 FROM rowscore GROUP BY 1, 2
 """
 
 NEW_PRODUCT_SCORES_SQL = ing.with_current_history(
-    f""", {_GRADED_SQL}
+    f""", {ROW_SCORES_SQL}
 SELECT submission_id, CASE WHEN product_id IN (SELECT product_id FROM current_history) THEN 'known' ELSE 'new' END AS cohort,
        count(*) AS graded_rows, avg(score) AS iou
 FROM rowscore GROUP BY 1, 2

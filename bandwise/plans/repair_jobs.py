@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwise.functions.intervals import midpoint, repair_bounds
@@ -27,13 +27,18 @@ def mark_unit_errors(history: DataFrame) -> DataFrame:
     return history.join(medians, "product_id").withColumn("unit_error", error)
 
 
+def corrected_bounds() -> dict[str, Column]:
+    """The bounds of marked rows, with unit errors divided by 100."""
+    return {c: F.when(F.col("unit_error"), F.col(c) / 100).otherwise(F.col(c)) for c in BOUNDS}
+
+
 def repair_unit_errors(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Product-days with both bounds 100 times too large, as delivered and corrected.
 
     The whole current history, with these rows corrected, is written as Parquet to ``out_path``.
     """
     marked = checkpointed(mark_unit_errors(ing.current_history(spark, base_dir)))
-    fixed = marked.withColumns({c: F.when(F.col("unit_error"), F.col(c) / 100).otherwise(F.col(c)) for c in BOUNDS})
+    fixed = marked.withColumns(corrected_bounds())
     path = out_path or f"{work_dir(spark, 'repair_unit_errors')}/price_history_current"
     fixed.select(ing.HISTORY_COLUMNS).write.mode("overwrite").parquet(path)
     return marked.where("unit_error").select("product_id", "dt", "product_median", *BOUNDS, *[(F.col(c) / 100).alias(c.replace("price", "fixed")) for c in BOUNDS])
