@@ -107,7 +107,7 @@ def stretches(texts: pa.Array, ids: np.ndarray, versions: np.ndarray) -> Iterato
                 [(h[new] >> np.uint64(32)).astype(np.uint32), ids[own], versions[own], (new - ends[own - first]).astype(np.int32), (stop - new).astype(np.int32), gram, periodic,
                  pa.array([data[a:b] for a, b in zip(new.tolist(), (stop + LENGTH - 1).tolist(), strict=True)], pa.large_binary())],
                 schema=_STRETCH,
-            )
+            )
         first = last
 
 
@@ -289,7 +289,7 @@ def _written(table: pa.Table) -> bytes:
 
 
 def _received(table: pa.Table) -> pa.Table:
-    read = lambda name: [pa.ipc.open_stream(b.as_py()).read_all() for b in table[name] if b.is_valid]
+    read = lambda name: [pa.ipc.open_stream(b.as_py()).read_all() for b in table[name] if b.is_valid]
     found, spans = read("stretches"), read("spans")
     return pa.concat_tables([*([resolve_bucket(pa.concat_tables([_with_hashes(f) for f in found]))] if found else []), *spans])
 

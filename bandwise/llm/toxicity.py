@@ -76,7 +76,7 @@ class Network:
 
     def __init__(self, seed: int = 3):
         rng, size = np.random.default_rng(seed), 2 * EMBEDDING
-        f = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)  # noqa
+        f = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
         self.p = {"word": f(WORD_BUCKETS, EMBEDDING) * 0.1, "trigram": f(TRIGRAM_BUCKETS, EMBEDDING) * 0.1}
         for d in "ab":  # reading forwards and backwards
             self.p |= {f"in_{d}": f(size, 3 * HIDDEN), f"bias_{d}": f(3 * HIDDEN) * 0, f"gates_{d}": f(HIDDEN, 2 * HIDDEN), f"state_{d}": f(HIDDEN, HIDDEN)}

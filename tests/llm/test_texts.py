@@ -170,7 +170,7 @@ def test_toxicity_gradients_and_held_out_accuracy(spark):
 
     # Made-up texts: "zork" and "blag" stand for insults.
     words = ["".join(rng.choice(list("abcdefg"), 4)) for _ in range(200)]
-    text = lambda bad: " ".join([*rng.choice(words, rng.integers(5, 120)), *(["zork" if rng.random() < 0.5 else "Blag!"] * bad), *rng.choice(words, 10)])
+    text = lambda bad: " ".join([*rng.choice(words, rng.integers(5, 120)), *(["zork" if rng.random() < 0.5 else "Blag!"] * bad), *rng.choice(words, 10)])
     rows = [(i, text(i % 3 == 0), int(i % 3 == 0)) for i in range(600)]
     df = spark.createDataFrame([*rows, (600, None, 0), (601, "", 0)], "doc_id int, text string, toxic int")
     labels = df.where("doc_id < 300").select("text", "toxic", F.lit(1 / 3).alias("share"))
