@@ -34,6 +34,16 @@ BLOCK_CHARS = 32 << 20
 #: Units of measure that become placeholders after a number.
 UNITS = frozenset("mm cm m km in ft mi mg g kg t lb oz ml l s sec min h hr hours minutes days miles meters grams liters dollars euros usd eur percent %".split())
 
+#: Numbers written as words. "One" is left out, as it is mostly a pronoun.
+NUMBER_WORDS = {
+    w: n
+    for n, w in [
+        (0, "zero"),
+        *enumerate("two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split(), 2),
+        *((10 * k, w) for k, w in enumerate("twenty thirty forty fifty sixty seventy eighty ninety".split(), 2)),
+    ]
+}
+
 #: Words whose identities a task keeps; beyond that it starts anew.
 KNOWN_WORDS = 1 << 19
 
@@ -72,12 +82,22 @@ _WORDS = Words()
 
 def _word(word: str) -> tuple[int, int]:
     core = word.strip(string.punctuation.replace("%", "")) or word
-    bits = any(c.isdigit() for c in core) | (core[0].isupper() and core[1:].islower()) << 1 | (core.lower() in UNITS) << 2
+    number = any(c.isdigit() for c in core) or _spelled(core.casefold()) is not None
+    bits = number | (core[0].isupper() and any(c.islower() for c in core)) << 1 | (core.lower() in UNITS) << 2
     return xxhash.xxh64_intdigest(core.casefold()) | 4, bits | (word[-1] in ".!?:") << 3
 
 
+def _spelled(core: str) -> str | None:
+    """The digits of a number written as a word, such as twelve or twenty-five."""
+    tens, _, ones = core.partition("-")
+    if ones and not (NUMBER_WORDS.get(tens, 0) >= 20 and (ones == "one" or NUMBER_WORDS.get(ones, 10) < 10)):
+        return None
+    return str(NUMBER_WORDS[tens] + (NUMBER_WORDS.get(ones, 1) if ones else 0)) if tens in NUMBER_WORDS else None
+
+
 def _value(word: str) -> str:
-    return word.strip(string.punctuation).casefold()
+    core = word.strip(string.punctuation).casefold()
+    return _spelled(core) or core
 
 
 def template(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -204,11 +224,17 @@ def _leaks_in(items: Broadcast, min_share: float):
     @F.arrow_udf("array<struct<item: bigint, share: double>>")
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         benchmark = Benchmark()
-        for item, text in items.value:
-            benchmark.add(item, text)
+        for place, (_, text) in enumerate(items.value):
+            benchmark.add(place, text)
         for batch in batches:
-            found = (benchmark.leaks(t.as_py(), min_share) for t in batch)
-            yield pa.array([[{"item": i, "share": s} for i, s in x] for x in found], kind)
+            out = []
+            for text in batch:
+                best: dict[int, float] = {}
+                for place, share in benchmark.leaks(text.as_py(), min_share):
+                    item = items.value[place][0]
+                    best[item] = max(share, best.get(item, 0.0))
+                out.append([{"item": i, "share": s} for i, s in sorted(best.items())])
+            yield pa.array(out, kind)
 
     return leaks.asNondeterministic()
 
@@ -218,7 +244,7 @@ def find_leaks(docs: DataFrame, text_col: str, items: DataFrame, item_col: str,
 
     Returns ``row`` (the input row, or its columns ``keep``) and ``leaks``, an array of ``item`` (long) and ``share``;
     it is empty for clean, null and empty texts. Items without an id or without words match
-    nothing; of items that share an id, the last counts.
+    nothing; of items that share an id, the one with the greatest share counts.
     """
     items = items.select(items[f"`{item_col}`"].cast("long").alias("item"), items[f"`{item_text_col}`"].alias("text")).dropna()
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1

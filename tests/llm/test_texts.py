@@ -122,6 +122,20 @@ def test_leaks_in_other_case_and_with_names_that_begin_sentences(spark):
     assert got == {0: [1], 1: [1], 2: [1], 3: [2], 4: [2], 5: [2], 6: [2], 7: []}
 
 
+def test_leaks_with_inner_capitals_numbers_in_words_and_shared_ids(spark):
+    # Made-up questions.
+    item = "When Alice has 12 apples and gives Bob 25 of them to eat then how many does Alice keep today"
+    named = item.replace("Alice", "McAdam").replace("Bob", "O'Neil")
+    spelled = item.replace("12", "twelve").replace("25", "Twenty-five")
+    unequal = item.replace("Alice", "Carol").replace("Bob", "Carol")
+    other = "A train leaves the old town at noon and reaches the far coast after six long hours of travel"
+    docs = spark.createDataFrame(list(enumerate([named, spelled, unequal, other, other.replace("six", "9")])), "doc int, text string")
+    for items in ([(1, item), (1, other)], [(1, other), (1, item)]):
+        found = decontaminate.find_leaks(docs, "text", spark.createDataFrame(items, "item_id int, text string"), "item_id", "text").collect()
+        assert {r["row"]["doc"]: [x["item"] for x in r["leaks"]] for r in found} == {0: [1], 1: [1], 2: [], 3: [1], 4: [1]}
+    assert [decontaminate._spelled(w) for w in ("twelve", "thirty-one", "ten-two", "one", "twenty-", "x-two")] == ["12", "31", None, None, "20", None]
+
+
 def test_languages_of_unlabelled_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     declared = F.when(F.col("doc_id") % 2 == 0, F.col("lang"))
