@@ -35,7 +35,7 @@ def _safe_ln(x: Column) -> Column:
 
 
 def analysis_columns() -> dict[str, Column]:
-    """The notebook's 20 numeric band, weather, store and calendar columns, in order."""
+    """The 20 numeric band, weather, store and calendar columns, in order."""
     w = F.col("price_p95") - F.col("price_p05")
     t, n = F.col("avg_temperature"), F.col("n_stores")
     return {

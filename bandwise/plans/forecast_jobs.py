@@ -1,6 +1,6 @@
 """Quantile-model forecasts of price bands.
 
-The end-to-end forecast follows the original solution's steps:
+The end-to-end forecast has these steps:
 
 1. split the current history at a fixed date;
 2. build training features on the earlier rows and fit one pinball-loss model per bound,
@@ -10,7 +10,7 @@ The end-to-end forecast follows the original solution's steps:
    the candidate nearest to neutral among those within 0.001 of the best;
 4. refit both models on all history;
 5. serve the scoring rows (category widths and the median width still from the training
-   split, as the original does), predict, repair, calibrate and write the submission.
+   split), predict, repair, calibrate and write the submission.
 """
 
 from __future__ import annotations

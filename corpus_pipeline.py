@@ -35,8 +35,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``."""
-    coded = encode_texts(docs, "text", os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """The documents with ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``, in place of columns so named."""
+    coded = encode_texts(docs.drop("token_ids", "n_tokens"), "text", os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     return coded.select("row.*", F.col("ids").alias("token_ids"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
 
 
