@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from bandwise.sources.tables import SCHEMAS, bind_schema
 
+#: Input of one micro-batch where files aren't counted: many small files then cost no more batches than a few large ones.
+BATCH_BYTES = 1 << 30
+
 
 def table_stream(spark: SparkSession, path_glob: str, table: str, files_per_batch: int | None = 1) -> DataFrame:
-    """A file stream of a project table: parquet files matching ``path_glob``, bound by name."""
+    """A file stream of a project table: parquet files matching ``path_glob``, bound by name.
+
+    A micro-batch takes ``files_per_batch`` files, or with None as many as hold ``BATCH_BYTES``.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = reader.option(*limit)
     return bind_schema(reader.parquet(path_glob), SCHEMAS[table], table)
 
 

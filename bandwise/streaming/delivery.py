@@ -1,15 +1,14 @@
-"""Delivery monitor of the band feed, as two stateful streaming aggregations.
+"""Delivery monitor of the band feed.
 
 Per delivery date (the calendar date of ``ingested_at``): records, late records (two or
 more days after their date), unusable records (null date or bound), the date range, and
-the number of distinct products. Counts and ranges come from one streaming aggregation;
-distinct products from a streaming de-duplication of (delivery date, product) followed by
-a count. Both keep their state in Spark's state store under the checkpoint folder, so a
-restart resumes without counting a record twice, and records arriving out of order still
-count toward their own delivery date, however late.
-
-Each query emits its complete (small: one row per delivery date) result per micro-batch
-and overwrites its output table, so a replayed batch rewrites the same table.
+the number of distinct products.
+
+Each micro-batch is reduced to one row per delivery date and product, written under the
+batch id. The monitor's table adds these up when it is read. A replayed batch overwrites
+its own rows, so a restart resumes without counting a record twice, and records arriving out
+of order still count toward their own delivery date, however late. Nothing is held in memory
+between batches, however many products the feed has.
 """
 
 from __future__ import annotations
@@ -18,51 +17,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwise.sources.ingest import is_usable
-from bandwise.streaming.common import late_days, run_available, stream_glob, table_stream
+from bandwise.streaming.common import late_days, read_parts, run_available, stream_glob, table_stream, write_batch_part
+
+_COUNTS = ["records", "late", "unusable"]
+_PART = "delivery_date date, product_id string, records long, late long, unusable long, min_dt date, max_dt date"
 
 
-def _overwrite(path: str):
+def _write_counts(state_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        counts = batch.groupBy(F.to_date("ingested_at").alias("delivery_date"), "product_id").agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(late_days() >= 2).alias("late"),
+            F.count_if(~is_usable()).alias("unusable"),
+            F.min("dt").alias("min_dt"),
+            F.max("dt").alias("max_dt"),
+        )
+        write_batch_part(counts, f"{state_dir}/counts", batch_id)
 
     return write
 
 
 def start_delivery_monitor(spark: SparkSession, source_glob: str, state_dir: str, files_per_batch: int | None = 1) -> None:
-    """Process every available feed file and update the monitor tables under ``state_dir``."""
+    """Process every available feed file and update the monitor's counts under ``state_dir``."""
     feed = table_stream(spark, source_glob, "price_history", files_per_batch)
-    feed = feed.withColumn("delivery_date", F.to_date("ingested_at"))
-    counts = feed.groupBy("delivery_date").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(late_days() >= 2).alias("late"),
-        F.count_if(~is_usable()).alias("unusable"),
-        F.min("dt").alias("min_dt"),
-        F.max("dt").alias("max_dt"),
-    )
-    products = feed.select("delivery_date", "product_id").dropDuplicates(["delivery_date", "product_id"])
-    products = products.groupBy("delivery_date").agg(F.count(F.lit(1)).alias("products"))
-    run_available(
-        counts.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{state_dir}/counts")),
-        f"{state_dir}/checkpoints/counts",
-    )
-    run_available(
-        products.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{state_dir}/products")),
-        f"{state_dir}/checkpoints/products",
-    )
+    run_available(feed.writeStream.foreachBatch(_write_counts(state_dir)), f"{state_dir}/checkpoints/counts")
 
 
 def read_delivery_monitor(spark: SparkSession, state_dir: str) -> DataFrame:
-    counts = spark.read.parquet(f"{state_dir}/counts")
-    products = spark.read.parquet(f"{state_dir}/products")
-    return counts.join(products, "delivery_date", "left").select(
-        "delivery_date",
-        F.col("records").cast("long").alias("records"),
-        F.coalesce(F.col("products"), F.lit(0)).cast("long").alias("products"),
-        F.col("late").cast("long").alias("late"),
-        F.col("unusable").cast("long").alias("unusable"),
-        "min_dt",
-        "max_dt",
-    )
+    merged = [*[F.sum(c).alias(c) for c in _COUNTS], F.min("min_dt").alias("min_dt"), F.max("max_dt").alias("max_dt")]
+    products = read_parts(spark, f"{state_dir}/counts", _PART).groupBy("delivery_date", "product_id").agg(*merged)
+    # Products are counted on known dates only.
+    dates = products.groupBy("delivery_date").agg(F.count("delivery_date").alias("products"), *merged)
+    return dates.select("delivery_date", "records", "products", "late", "unusable", "min_dt", "max_dt")
 
 
 def delivery_monitor(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -70,7 +56,7 @@ def delivery_monitor(spark: SparkSession, base_dir: str, state_dir: str | None =
     from bandwise.session import work_dir
 
     state_dir = state_dir or work_dir(spark, "delivery_monitor")
-    start_delivery_monitor(spark, stream_glob(base_dir, "price_history"), state_dir)
+    start_delivery_monitor(spark, stream_glob(base_dir, "price_history"), state_dir, files_per_batch=None)
     return read_delivery_monitor(spark, state_dir)
 
 
