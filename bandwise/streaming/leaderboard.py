@@ -103,5 +103,5 @@ def leaderboard_stream(spark: SparkSession, base_dir: str, state_dir: str | None
     from bandwise.session import work_dir
 
     state_dir = state_dir or work_dir(spark, "leaderboard_stream")
-    start_leaderboard(spark, stream_glob(base_dir, "band_submissions"), base_dir, state_dir)
+    start_leaderboard(spark, stream_glob(base_dir, "band_submissions"), base_dir, state_dir, files_per_batch=None)
     return read_leaderboard(spark, state_dir)
