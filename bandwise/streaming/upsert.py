@@ -3,14 +3,15 @@
 Each micro-batch is curated on its own (unusable records to quarantine, one winner per
 ``(product_id, dt)``) and its winners are written as a delta keyed by the batch id. The
 current history is the winner per key over the latest compacted snapshot and the deltas
-written after it; every ``compact_every`` batches a new snapshot folds the deltas in.
+written after it. A new snapshot folds the deltas in after ``compact_every`` batches, then
+each time the number of batches has doubled.
 Because choosing the winner is a ``max`` (associative, commutative and idempotent), a
 replayed batch, a record arriving late by any amount, or a stop and restart at any point
 all lead to the same table as curating the whole feed at once, and a record older than
 the kept one for its key never replaces it.
 
-Writes per batch are proportional to the batch, not to the table; reads merge at most
-``compact_every`` deltas onto one snapshot.
+All writes together, snapshots included, are thus proportional to the feed; reads merge no
+more deltas than the snapshot has seen batches, or ``compact_every``.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ def _apply_batch(state_dir: str, compact_every: int):
         spark = batch.sparkSession
         write_batch_part(quarantine(batch), f"{state_dir}/quarantine", batch_id)
         write_batch_part(latest_per_key(batch.where(is_usable())), f"{state_dir}/deltas", batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
+        rounds, rest = divmod(batch_id + 1, compact_every) if compact_every else (0, 0)
+        if rounds and not rest and rounds.bit_count() == 1:
             current = read_current_history(spark, state_dir)
             write_batch_part(current, f"{state_dir}/snapshots", batch_id)
 
@@ -70,7 +72,7 @@ def history_stream_upsert(spark: SparkSession, base_dir: str, state_dir: str | N
     from bandwise.session import work_dir
 
     state_dir = state_dir or work_dir(spark, "history_stream_upsert")
-    start_history_upsert(spark, stream_glob(base_dir, "price_history"), state_dir)
+    start_history_upsert(spark, stream_glob(base_dir, "price_history"), state_dir, files_per_batch=None)
     return read_current_history(spark, state_dir)
 
 

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bandwise.plans import grading, history_jobs
+from bandwise.sources.tables import SCHEMAS
 from bandwise.streaming import delivery, leaderboard, upsert
+from bandwise.streaming.common import committed_parts
 
 from .compare import assert_frames_match, duck, spark_frame
 from .conftest import data_dir
@@ -101,3 +103,40 @@ def test_registered_streams_match_batch(spark):
     assert_frames_match(spark_frame(delivery.delivery_monitor(spark, base)), duck(delivery.DELIVERY_MONITOR_SQL, base))
     assert_frames_match(spark_frame(upsert.history_stream_upsert(spark, base)), duck(history_jobs.INGEST_HISTORY_SQL, base))
     assert_frames_match(spark_frame(leaderboard.leaderboard_stream(spark, base)), duck(grading.TEAM_LEADERBOARD_SQL, base))
+
+
+def _small_files(spark, table, rows, **columns):
+    """A folder with ``table`` in eight files, other columns null."""
+    base = tempfile.mkdtemp(prefix="run-")
+    fields = SCHEMAS[table].fields
+    df = spark.range(rows).select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+    df.repartition(8).write.parquet(f"{base}/{table}.parquet")
+    return base
+
+
+def test_small_feed_files_share_a_batch(spark):
+    day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 5).cast("int"))
+    base = _small_files(spark, "price_history", 80, product_id=F.col("id") % 10, dt=day, price_p05=F.lit(1), price_p95=F.lit(2), ingested_at=day)
+    state = tempfile.mkdtemp(prefix="run-")
+    got = delivery.delivery_monitor(spark, base, f"{state}/monitor")
+    assert {(r.records, r.products, r.late) for r in got.collect()} == {(16, 2, 0)} and got.count() == 5
+    assert len(committed_parts(spark, f"{state}/monitor/counts")) == 1
+    assert upsert.history_stream_upsert(spark, base, f"{state}/history").count() == 10
+    assert len(committed_parts(spark, f"{state}/history/deltas")) == 1
+
+
+def test_small_submission_files_share_a_batch(spark):
+    base = _small_files(spark, "band_submissions", 80, submission_id=F.col("id") % 4, round_id=F.lit(1), team=F.col("id") % 2, submitted_at=F.lit("2024-01-01"), row_id=F.col("id"))
+    for table in ("price_scoring", "scoring_truth"):
+        spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{base}/{table}.parquet")
+    state = tempfile.mkdtemp(prefix="run-")
+    assert {r.submissions for r in leaderboard.leaderboard_stream(spark, base, state).collect()} == {2}
+    assert len(committed_parts(spark, f"{state}/rows")) == 1
+
+
+def test_snapshots_double_their_distance(spark):
+    base = _small_files(spark, "price_history", 80, product_id=F.col("id"), dt=F.lit("2024-01-01"), price_p05=F.lit(1), price_p95=F.lit(2))
+    state = tempfile.mkdtemp(prefix="run-")
+    upsert.start_history_upsert(spark, f"{base}/price_history[.]parquet", state, compact_every=1)
+    snapshots = [int(p.rsplit("=", 1)[1]) + 1 for p in committed_parts(spark, f"{state}/snapshots")]
+    assert snapshots == [1, 2, 4, 8] and upsert.read_current_history(spark, state).count() == 80
