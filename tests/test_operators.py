@@ -221,3 +221,20 @@ def test_forecast_quality_equals_brute_force(spark):
     assert got.coverage == pytest.approx(inside.mean())
     assert got.mean_width == pytest.approx((m.price_p95_f - m.price_p05_f)[has].mean())
     assert got.mean_true_width == pytest.approx((m.price_p95_t - m.price_p05_t)[has].mean())
+
+
+def test_covariance_counts_known_pairs_over_many_tasks(spark):
+    import numpy as np
+    import pandas as pd
+
+    from bandwise.operators.multivariate import covariance_matrix
+
+    rng = np.random.default_rng(7)
+    x = pd.DataFrame(rng.normal(size=(500, 3)) * [1, 50, 1e-3] + [1e6, 0, 1], columns=["a", "b", "c"])
+    x.loc[rng.random(500) < 0.3, "b"] = None
+    x["same"], x["none"] = 0.1, None
+    df = spark.createDataFrame(x.astype(object).where(x.notna(), None), "a double, b double, c double, same double, none double")
+    cov, sd, rows = covariance_matrix(df.repartition(7), list(x.columns))
+    want = x.astype(float).cov().to_numpy()
+    np.testing.assert_allclose(cov[:3, :3], want[:3, :3], rtol=1e-8, atol=1e-10)
+    assert rows == 500 and sd[3] == 0 and np.isnan(sd[4]) and np.isnan(cov[4]).all()
