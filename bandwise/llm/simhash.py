@@ -149,7 +149,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     looking = keyed(lookup_keys).withColumnRenamed("fingerprint", "a")
     filed = keyed(filing_keys).withColumnRenamed("fingerprint", "b")
     near = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits) & (F.col("a") != F.col("b"))
-    return looking.join(filed, "key").where(near).select("a", "b").distinct()
+    return looking.join(filed.hint("merge"), "key").where(near).select("a", "b").distinct()
 
 
 def near_duplicate_groups(
@@ -171,10 +171,10 @@ def near_duplicate_groups(
     found = stored(with_fingerprints(df, text_col, shingle_words, keep), "fingerprints")
     prints = stored(found.groupBy("fingerprint").agg(F.min(f"row.`{id_col}`").alias("least")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
-    prints = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    prints = prints.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = prints.groupBy("root").agg(F.min("least").alias("component_id"))
-    prints = stored(prints.join(groups, "root").select("fingerprint", "component_id"), "components")
-    return found.join(prints, "fingerprint").select("row", "fingerprint", "component_id")
+    prints = stored(prints.join(groups.hint("merge"), "root").select("fingerprint", "component_id"), "components")
+    return found.join(prints.hint("merge"), "fingerprint").select("row", "fingerprint", "component_id")
 
 
 def drop_near_copies(

@@ -115,3 +115,13 @@ def test_repeated_strings(docs, rows):
                 gone[j : j + 100] = True
         kept = bytes(b for b, g in zip(raw, gone, strict=False) if not g)
         assert (r["n_bytes"], bytes(r["kept"]), r["n_spans"]) == (len(raw), kept, int((np.diff(np.append(False, gone).astype(int)) == 1).sum()))
+
+
+def test_near_copies_are_joined_without_a_broadcast(spark, capsys):
+    from bandwise.llm.simhash import near_duplicate_groups
+
+    docs = spark.createDataFrame([(i, f"made up text number {i // 2} with a few words") for i in range(20)], "doc_id long, text string")
+    groups = near_duplicate_groups(docs, "doc_id", "text")
+    groups.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert groups.count() == 20
