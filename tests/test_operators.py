@@ -238,3 +238,36 @@ def test_covariance_counts_known_pairs_over_many_tasks(spark):
     want = x.astype(float).cov().to_numpy()
     np.testing.assert_allclose(cov[:3, :3], want[:3, :3], rtol=1e-8, atol=1e-10)
     assert rows == 500 and sd[3] == 0 and np.isnan(sd[4]) and np.isnan(cov[4]).all()
+
+
+def test_forest_scores_equal_a_walk_down_each_tree():
+    import numpy as np
+
+    from bandwise.operators.isolation import _grow, _score_batch, average_path
+
+    rng = np.random.default_rng(3)
+    trees = [_grow(t, rng.normal(size=(64, 3)), 1, 6) for t in range(5)]
+    nodes = np.zeros((5, max(map(len, trees)), 5))
+    nodes[:, :, 0] = -2
+    for t, tree in enumerate(trees):
+        nodes[t, : len(tree)] = [n[2:] for n in tree]
+    model = (*[nodes[:, :, i].astype(int if i in (0, 2, 3) else float) for i in range(5)], 64)
+    x = rng.normal(size=(200, 3)) * 2
+
+    def depth(tree, row):
+        node = tree[0]
+        while node[2] >= 0:
+            node = tree[node[4] if row[node[2]] < node[3] else node[5]]
+        return node[6]
+
+    want = [2 ** -(np.mean([depth(tree, row) for tree in trees]) / average_path(64)) for row in x]
+    np.testing.assert_allclose(_score_batch(x, model), want, rtol=1e-12)
+
+
+def test_cluster_labels_go_onto_other_rows(spark):
+    from bandwise.operators.clustering import kmeans_labels
+
+    df = spark.createDataFrame([(float(x),) for x in (0, 1, 2, 100, 101, 102)], "x double")
+    rows = spark.createDataFrame([("low", 1.0), ("high", 101.0), ("none", None)], "name string, x double")
+    got = {r.name_: r.cluster_id for r in kmeans_labels(df, ["x"], 2, onto=rows).withColumnRenamed("name", "name_").collect()}
+    assert got["none"] is None and {got["low"], got["high"]} == {0, 1}
