@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bandwise.operators.quantiles import exact_quantiles
+from bandwise.operators import quantiles
+from bandwise.operators.quantiles import exact_median_values, exact_quantiles
 from bandwise.operators.ranking import dense_positions
 from bandwise.plans import analysis_jobs as aj
 from bandwise.plans import forecast_jobs as fj
@@ -33,6 +34,22 @@ def test_exact_quantiles_paths_agree(spark):
         assert row[["q0_05", "q0_5", "q0_95"]].to_numpy()[0] == pytest.approx(want)
 
 
+def test_quantiles_of_large_groups_without_ranking_all_values(spark, monkeypatch):
+    monkeypatch.delattr(quantiles, "_rank_selected")
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame({"g": rng.choice(["a", "b", None], 50_000, p=[0.9, 0.09, 0.01]), "v": rng.lognormal(2, 2, 50_000), "few": rng.integers(0, 9, 50_000)})
+    pdf.loc[::3, "v"] = 7.0
+    df = spark.createDataFrame(pdf)
+    probs = [0.0, 0.05, 0.5, 0.99, 1.0]
+    got = exact_quantiles(df, "v", probs, ["g"], max_group_values=1000).toPandas()
+    assert len(got) == 3
+    for key, rows in pdf.groupby("g", dropna=False):
+        found = got[got.g.isna()] if pd.isna(key) else got[got.g == key]
+        assert found.n.item() == len(rows)
+        assert found[["q0", "q0_05", "q0_5", "q0_99", "q1"]].to_numpy()[0] == pytest.approx(np.quantile(rows.v, probs), rel=1e-12)
+    assert exact_median_values(df, ["v", "few"], max_group_values=1000) == {"v": pdf.v.median(), "few": pdf.few.median()}
+
+
 def test_dense_positions_independent_of_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
     a = dense_positions(df.repartition(3), ["k"]).toPandas().sort_values("k")
