@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bandwise.operators import quantiles
+from bandwise.operators import clustering, quantiles
 from bandwise.operators.quantiles import exact_median_values, exact_quantiles
 from bandwise.operators.ranking import dense_positions
 from bandwise.plans import analysis_jobs as aj
@@ -50,6 +50,23 @@ def test_quantiles_of_large_groups_without_ranking_all_values(spark, monkeypatch
     assert exact_median_values(df, ["v", "few"], max_group_values=1000) == {"v": pdf.v.median(), "few": pdf.few.median()}
 
 
+def test_kmeans_gives_each_task_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "FIT_ROWS", 100, raising=False)
+    fit, parts = clustering.KMeans.fit, []
+
+    def watched(self, points, params=None):
+        parts.append(points.rdd.getNumPartitions())
+        return fit(self, points, params)
+
+    monkeypatch.setattr(clustering.KMeans, "fit", watched)
+    df = spark.range(0, 1000, 1, 2).selectExpr("id", "id % 5 * 100.0 + id / 1000 AS x")
+    out = clustering.kmeans_labels(df, ["x"]).toPandas()
+    assert parts == [10]
+    means = out.groupby("cluster_id").x.mean()
+    nearest = np.abs(out.x.to_numpy()[:, None] - means.to_numpy()).argmin(axis=1)
+    assert len(out) == 1000 and (means.index.to_numpy()[nearest] == out.cluster_id).all()
+
+
 def test_dense_positions_independent_of_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
     a = dense_positions(df.repartition(3), ["k"]).toPandas().sort_values("k")
