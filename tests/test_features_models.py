@@ -1,12 +1,14 @@
 """Feature pipelines on hand-worked rows, and the laws the model jobs promise."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from bandwise.plans import analysis_jobs as aj
 from bandwise.plans import features as fe
 from bandwise.plans import forecast_jobs as fj
+from bandwise.session import checkpoint_root
 from bandwise.sources import ingest
 from bandwise.sources.tables import PRICE_HISTORY_SCHEMA, PRICE_SCORING_SCHEMA
 
@@ -50,6 +52,14 @@ def test_training_features_hand_worked(spark):
     assert widths == {10: 3.0, 2: 1.0}
 
 
+def test_training_features_write_wide_rows_once(spark):
+    tables = Path(checkpoint_root(spark).removeprefix("file:"), "tables")
+    before = set(tables.glob("*"))
+    fe.training_features(_history(spark, HAND_ROWS))
+    written = [spark.read.parquet(str(t)).columns for t in set(tables.glob("*")) - before]
+    assert sum("price_p05_lag1" in columns for columns in written) == 1
+
+
 def test_serving_features_hand_worked(spark):
     tf = fe.training_features(_history(spark, HAND_ROWS))
     state = fe.fit_serving_state(tf)
