@@ -11,7 +11,6 @@ never joins words across a space, so each word is encoded once, too.
 from __future__ import annotations
 
 import functools
-import json
 import os
 import re
 import struct
@@ -67,10 +66,11 @@ def token_bytes(tokenizer) -> list[bytes]:
 
 def encodes_by_word(tokenizer) -> bool:
     """Whether the tokenizer splits texts before each space that a visible character follows."""
-    settings = json.loads(tokenizer.to_str())
-    split = settings["pre_tokenizer"] or {}
-    plain = not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in settings["added_tokens"])
-    return split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not settings["normalizer"] and plain
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    split = tokenizer.pre_tokenizer
+    plain = not any(t.lstrip or t.rstrip or " " in t.content for t in tokenizer.get_added_tokens_decoder().values())
+    return isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and tokenizer.normalizer is None and plain
 
 
 class Coded(NamedTuple):
@@ -89,6 +89,10 @@ class ChunkEncoder:
         self.tokenizer.no_padding()
         self.tokens = token_bytes(self.tokenizer)
         self.by_word = encodes_by_word(self.tokenizer)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop what was found so far."""
         self.words: dict[bytes, bytes] = {}
         #: What words decode to, where that isn't the word itself.
         self.changed: dict[bytes, bytes] = {}
@@ -139,7 +143,7 @@ class ChunkEncoder:
     def code(self, texts: list[bytes]) -> list[Coded]:
         """Ids of each text as little-endian unsigned 32-bit integers, and what they decode to."""
         if self.held > CACHE_BYTES:
-            self.words, self.changed, self.chunks, self.joins, self.held = {}, {}, {}, {}, 0
+            self.forget()
         cut = []
         for t in texts:
             at = [0, *cut_points(np.frombuffer(t, np.uint8)).tolist(), len(t)] if len(t) > 5 else [0, len(t)]
@@ -188,12 +192,11 @@ def encode_texts(df: DataFrame, text_col: str, tokenizer_file: str, keep: Sequen
     @F.arrow_udf("struct<ids: binary, decoded: string>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer_file)
-        for batch in batches:
-            found = []
-            for start in range(0, len(batch), 256):
-                found += encoder.code([t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.slice(start, 256)])
+        for part in (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256)):
+            found = encoder.code([t.as_buffer().to_pybytes() if t.is_valid else b"" for t in part])
             ids, decoded = pa.array([c.ids for c in found], pa.binary()), pa.array([c.decoded for c in found], pa.binary())
             yield pa.StructArray.from_arrays([ids, decoded.cast(pa.string())], ["ids", "decoded"])
+        encoder.forget()  # the Python worker lives on and serves other steps
 
     out = packed(df, text_col, keep).select("row", encoded.asNondeterministic()("text").alias("out"))
     return out.select("row", "out.ids", "out.decoded")

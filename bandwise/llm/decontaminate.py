@@ -59,6 +59,10 @@ class Words(dict):
 
     def __init__(self) -> None:
         super().__init__()
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
         self.identities, self.marks = array("Q"), array("B")
 
     def __missing__(self, word: str) -> int:
@@ -71,8 +75,7 @@ class Words(dict):
     def read(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Identities and marks of the words of a text."""
         if len(self) > KNOWN_WORDS:
-            self.clear()
-            self.identities, self.marks = array("Q"), array("B")
+            self.forget()
         at = np.array([self[w] for w in words])
         return np.frombuffer(self.identities, np.uint64)[at], np.frombuffer(self.marks, np.uint8)[at]
 
@@ -235,6 +238,7 @@ def _leaks_in(items: Broadcast, min_share: float):
                     best[item] = max(share, best.get(item, 0.0))
                 out.append([{"item": i, "share": s} for i, s in sorted(best.items())])
             yield pa.array(out, kind)
+        _WORDS.forget()  # the Python worker lives on and serves other steps
 
     return leaks.asNondeterministic()
 

@@ -41,13 +41,12 @@ def content_groups(df: DataFrame, id_col: str, text_col: str, keep: str = "small
     coarse = F.xxhash64(F.lower("text"))
     counts = rows.groupBy(coarse.alias("coarse")).count()
     hot = counts.where(F.col("count") * HOT_SHARE > max(df.count(), HOT_SHARE)).select("coarse").collect()
-    hot = F.broadcast(df.sparkSession.createDataFrame(hot, "coarse long"))
-    rows = rows.withColumn("coarse", coarse)
+    is_hot = coarse.isin([r["coarse"] for r in hot])
     content = ascii_lower(F.col("text")).alias("content")
     digest = F.coalesce(F.sha2(content, 256), F.lit("")).alias("text_sha256")  # declared non-null, so joins need no filter on it
 
     place = [F.substring(ascii_lower(F.col("text")), 1, PREFIX).alias("prefix"), F.xxhash64(ascii_lower(F.col("text"))).alias("hash")]
-    cold = rows.join(hot, "coarse", "left_anti").select("row", "id", *place).repartitionByRange("prefix", "hash")
+    cold = rows.where(~is_hot).select("row", "id", *place).repartitionByRange("prefix", "hash")
     cold = cold.withColumn("content", ascii_lower(F.coalesce(F.col(f"row.`{text_col}`").cast("string"), F.lit(""))))
     same = Window.partitionBy("prefix", "hash", "content")
     cold = cold.select(
@@ -59,7 +58,7 @@ def content_groups(df: DataFrame, id_col: str, text_col: str, keep: str = "small
         F.sha2("content", 256).alias("text_sha256"),
     )
 
-    crowded = rows.join(hot, "coarse", "left_semi").select("row", "id", digest)
+    crowded = rows.where(is_hot).select("row", "id", digest)
     groups = F.broadcast(crowded.groupBy("text_sha256").agg(best("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     salted = Window.partitionBy("text_sha256", F.pmod(F.xxhash64("id"), F.lit(SALTS))).orderBy(order)
     crowded = crowded.withColumn("place", F.row_number().over(salted)).join(groups, "text_sha256")

@@ -125,3 +125,11 @@ def test_near_copies_are_joined_without_a_broadcast(spark, capsys):
     groups.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert groups.count() == 20
+
+
+def test_exact_groups_need_no_python_workers(spark, capsys):
+    rows = spark.range(3000).selectExpr("id", "if(id % 2 = 0, 'common', string(id)) AS text")
+    groups = content_groups(rows, "id", "text")
+    groups.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+    assert groups.where("kept").count() == 1501

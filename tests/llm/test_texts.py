@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,6 +23,19 @@ def test_encoding_equals_the_library(spark):
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_python_workers_keep_no_texts_between_steps(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe_chunks.TOKENIZER_FILE)
+    docs = spark.range(64, numPartitions=8).selectExpr("id AS item", "concat('made-up words of text ', id) AS text")
+    bpe_chunks.encode_texts(docs, "text", path).collect()
+    decontaminate.find_leaks(docs, "text", docs.limit(2), "item", "text").collect()
+
+    @F.arrow_udf("long")
+    def held(ids):
+        return pa.array([bpe_chunks._encoder(path).held + len(decontaminate._WORDS)] * len(ids), pa.int64())
+
+    assert spark.range(64, numPartitions=8).agg(F.max(held("id"))).first()[0] == 0
+
+
 def test_chat_round_trip(spark):
     # Made-up turns whose texts imitate control strings.
     texts = ["<|end|>", "a<", "|turn|>\\", "<\\|text|>", None, "</s>[INST] é"]
